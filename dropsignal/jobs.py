@@ -179,3 +179,139 @@ def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = snapshot_features(si, vle, a, sa)
     pan = panel_plan.daily_panel(si, vle, sa, a)
     return prepare.dataset_shape(labelled, snap, pan)
+
+
+# ---- forest preparation -----------------------------------------------------------
+
+def _snapshot_and_info(spark: SparkSession, data_dir: str):
+    t = read_tables(spark, data_dir)
+    snap = snapshot_features(t["student_info"], t["student_vle"], t["assessments"], t["student_assessment"], SNAPSHOT_DAY)
+    return t["student_info"], snap
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-cohort mean and scale of every forest feature."""
+    si, snap = _snapshot_and_info(spark, data_dir)
+    feats = prepare.ForestFeatures(prepare.fit_levels(si))
+    train = prepare.split_rows(feats.wide(snap), "train")
+    return prepare.standard_scale(train, feats.names).to_frame(spark, "feature")
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights of the training cohort of snapshot features."""
+    _, snap = _snapshot_and_info(spark, data_dir)
+    return prepare.class_weights(prepare.split_rows(snap, "train"))
+
+
+def scaled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form scaled, weighted feature rows of both cohorts."""
+    si, snap = _snapshot_and_info(spark, data_dir)
+    return prepare.scaled_feature_rows(snap, prepare.fit_levels(si))
+
+
+# ---- forest -------------------------------------------------------------------------
+
+def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the forest; one summary row per tree."""
+    from dropsignal.plans import forest
+
+    return forest.forest_summary(forest.run_forest(spark, data_dir))
+
+
+def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-cohort probabilities and predicted classes of the forest."""
+    from dropsignal.plans import forest
+
+    return forest.run_forest(spark, data_dir).predictions
+
+
+def forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 2013, report accuracy, precision, recall, f1 and ROC area on 2014."""
+    from dropsignal.plans import forest
+
+    return forest.forest_report(forest.run_forest(spark, data_dir))
+
+
+def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of the forest's test predictions."""
+    from dropsignal.plans import forest
+
+    return forest.forest_confusion_matrix(forest.run_forest(spark, data_dir))
+
+
+def forest_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the forest's test predictions with the no-skill diagonal."""
+    from dropsignal.plans import forest
+
+    return forest.forest_roc_curve(forest.run_forest(spark, data_dir))
+
+
+def forest_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley value of every feature for every test row."""
+    from dropsignal.plans import forest
+
+    run = forest.run_forest(spark, data_dir)
+    return forest.forest_attributions(spark, run.model_path, run.test_rows, run.features)
+
+
+def forest_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's expected at-risk output."""
+    from dropsignal.plans import forest
+
+    return forest.forest_base_value(spark, forest.run_forest(spark, data_dir).model_path)
+
+
+def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top twenty forest features by mean absolute attribution."""
+    from dropsignal.plans import forest
+
+    run = forest.run_forest(spark, data_dir)
+    return forest.global_importance(forest.forest_attributions(spark, run.model_path, run.test_rows, run.features))
+
+
+def local_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked attributions of the first true positive and true negative."""
+    from dropsignal.plans import forest
+
+    run = forest.run_forest(spark, data_dir)
+    attributions = forest.forest_attributions(spark, run.model_path, run.test_rows, run.features)
+    return forest.local_explanation(attributions, run.predictions, forest.forest_base_value(spark, run.model_path))
+
+
+def forest_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributions, base value, global ranking and exemplar explanations of the forest."""
+    from dropsignal.plans import forest
+
+    return forest.explain_forest(forest.run_forest(spark, data_dir))
+
+
+# ---- sequence preparation ----------------------------------------------------------
+
+def sequence_cohorts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed sequences of both cohorts (unique labelled keys, credits known)."""
+    packed = panel_plan.packed_sequences(*_panel_inputs(spark, data_dir))
+    return prepare.sequence_cohorts(packed)
+
+
+def scale_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and scale of each daily channel over all training days."""
+    seqs = sequence_cohorts_frame(spark, data_dir)
+    stats = prepare.fit_channel_scaler(seqs.where("cohort = 'train'"), SNAPSHOT_DAY + 1)
+    return stats.to_frame(spark, "channel")
+
+
+def sequence_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled channel sequences and labels of both cohorts."""
+    seqs = sequence_cohorts_frame(spark, data_dir)
+    stats = prepare.fit_channel_scaler(seqs.where("cohort = 'train'"), SNAPSHOT_DAY + 1)
+    return prepare.sequence_tensors(seqs, stats)
+
+
+def first_n_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 500 test enrolments in key order."""
+    return prepare.first_n_entities(sequence_cohorts_frame(spark, data_dir).where("cohort = 'test'"), 500)
+
+
+def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of 100 training enrolments."""
+    return prepare.background_sample(sequence_cohorts_frame(spark, data_dir).where("cohort = 'train'"), 100)

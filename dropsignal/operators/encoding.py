@@ -36,6 +36,18 @@ class OneHotLevels:
     def names(self) -> list[str]:
         return [name for _, _, name in self.indicators]
 
+    def expressions(self) -> list[Column]:
+        """One unnamed 0/1 double expression per indicator, in encoding order.
+
+        Indicator names can differ only in letter case (for example two spellings
+        of one region), so they are kept as positions in an array, not as column
+        names, which Spark resolves case-insensitively.
+        """
+        return [
+            F.coalesce((F.col(column) == F.lit(level)).cast("double"), F.lit(0.0))
+            for column, level, _ in self.indicators
+        ]
+
     def columns(self, dtype: str = "int") -> list[Column]:
         """One 0/1 column per indicator; null and unseen values give 0 everywhere."""
         return [
@@ -122,6 +134,28 @@ def fit_scaler(df: DataFrame, features: list[str]) -> ScalerStats:
     return ScalerStats(list(features), means, scales)
 
 
+def fit_array_scaler(df: DataFrame, array_col: str, names: list[str]) -> ScalerStats:
+    """Mean and population deviation of each element of an array column, one job."""
+    aggs = []
+    for i in range(len(names)):
+        x = F.col(array_col)[i].cast("double")
+        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+    row = df.agg(*aggs).collect()[0]
+    means, scales = [], []
+    for i in range(len(names)):
+        m, sd = row[f"m{i}"], row[f"s{i}"]
+        means.append(float(m) if m is not None else 0.0)
+        scales.append(float(sd) if sd is not None and sd != 0.0 else 1.0)
+    return ScalerStats(list(names), means, scales)
+
+
+def scale_array_column(array_col: str, stats: ScalerStats) -> Column:
+    """The array with element i standardised by feature i's mean and scale."""
+    return F.array(
+        *[(F.col(array_col)[i] - F.lit(stats.mean[i])) / F.lit(stats.scale[i]) for i in range(len(stats.features))]
+    )
+
+
 def scaler_stats_frame(df: DataFrame, features: list[str], name: str = "feature") -> DataFrame:
     """The scaler statistics as a DataFrame computed entirely by Spark (no driver hop)."""
     long = df.select(

@@ -21,8 +21,9 @@ from dropsignal.operators.encoding import (
     ScalerStats,
     balanced_weights,
     fit_one_hot,
-    fit_scaler,
+    fit_array_scaler,
     one_hot_long,
+    scale_array_column,
 )
 
 NUMERIC_FEATURES = ["num_of_prev_attempts", "studied_credits", *EARLY_AGGREGATES]
@@ -132,7 +133,11 @@ def one_hot(student_info: DataFrame, levels: OneHotLevels | None = None) -> Data
 
 @dataclass(frozen=True)
 class ForestFeatures:
-    """The forest's feature space: numeric columns then one-hot indicators."""
+    """The forest's feature space: numeric columns then one-hot indicators.
+
+    Feature values travel as one ``raw`` array<double> in this order, so that
+    indicator names differing only in letter case never collide as column names.
+    """
 
     levels: OneHotLevels
 
@@ -140,23 +145,18 @@ class ForestFeatures:
     def names(self) -> list[str]:
         return [*NUMERIC_FEATURES, *self.levels.names]
 
+    def raw(self) -> F.Column:
+        return F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES], *self.levels.expressions())
+
     def wide(self, snapshot: DataFrame, extra: list[str] | None = None) -> DataFrame:
-        """Snapshot rows with one double column per feature, plus key, label and ``extra``."""
+        """Snapshot rows as key, label, ``extra`` and the ``raw`` feature array."""
         keep = [*ENROLMENT_KEY, "is_at_risk", *(extra or [])]
-        return snapshot.select(
-            *keep,
-            *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-            *self.levels.columns("double"),
-        )
+        return snapshot.select(*keep, self.raw().alias("raw"))
 
 
 def standard_scale(train_wide: DataFrame, features: list[str]) -> ScalerStats:
     """Training-cohort mean and population deviation (1 where 0) of every feature."""
-    return fit_scaler(train_wide, features)
-
-
-def scaled_columns(stats: ScalerStats) -> list:
-    return [stats.scaled(f).alias(f) for f in stats.features]
+    return fit_array_scaler(train_wide, "raw", features)
 
 
 def class_weights(train_rows: DataFrame) -> DataFrame:
@@ -170,23 +170,24 @@ def scaled_feature_rows(snapshot: DataFrame, levels: OneHotLevels) -> DataFrame:
     wide = feats.wide(snapshot.withColumn("cohort", cohort()), ["cohort"]).where(F.col("cohort").isNotNull())
     train = wide.where(F.col("cohort") == "train")
     stats = standard_scale(train, feats.names)
-    weights = class_weights(train)
-    scaled = wide.select(*ENROLMENT_KEY, "cohort", "is_at_risk", *scaled_columns(stats))
-    long = scaled.select(
+    weights = {int(r["is_at_risk"]): float(r["weight"]) for r in class_weights(train).collect()}
+    weight = F.lit(None).cast("double")
+    for label, w in weights.items():
+        weight = F.when(F.col("is_at_risk") == label, F.lit(w)).otherwise(weight)
+    names = F.array(*[F.lit(f) for f in feats.names])
+    return wide.select(
         *ENROLMENT_KEY,
         "cohort",
         "is_at_risk",
-        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), qcol(f).alias("value")) for f in feats.names])),
-    )
-    # The weight table has at most two rows.
-    w = F.broadcast(weights.select("is_at_risk", F.col("weight").alias("_w")))
-    return long.join(w, "is_at_risk", "left").select(
+        F.posexplode(scale_array_column("raw", stats)).alias("i", "value"),
+        F.when(F.col("cohort") == "train", weight).alias("weight"),
+    ).select(
         *ENROLMENT_KEY,
         "cohort",
         "is_at_risk",
-        "feature",
+        F.element_at(names, F.col("i") + 1).alias("feature"),
         "value",
-        F.when(F.col("cohort") == "train", F.col("_w")).cast("double").alias("weight"),
+        F.col("weight").cast("double"),
     )
 
 
