@@ -315,3 +315,62 @@ def first_n_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of 100 training enrolments."""
     return prepare.background_sample(sequence_cohorts_frame(spark, data_dir).where("cohort = 'train'"), 100)
+
+
+# ---- sequence model -----------------------------------------------------------------
+
+def sequence_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the recurrent classifier and save its weights; returns the weight table."""
+    from dropsignal.plans import sequence_model as sm
+
+    run = sm.run_sequence_model(spark, data_dir)
+    return spark.read.parquet(f"{run.run_dir}/weights")
+
+
+def sequence_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-cohort probabilities and predicted classes of the sequence model."""
+    from dropsignal.plans import sequence_model as sm
+
+    return sm.predictions(spark, sm.run_sequence_model(spark, data_dir))
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-epoch training and validation loss and quality."""
+    from dropsignal.plans import sequence_model as sm
+
+    return sm.training_history(spark, sm.run_sequence_model(spark, data_dir))
+
+
+def sequence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 2013 sequences, report five metrics on 2014."""
+    from dropsignal.plans import sequence_model as sm
+
+    return sm.sequence_report(spark, sm.run_sequence_model(spark, data_dir))
+
+
+def sequence_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, channel and static-feature attributions of the explained test enrolments."""
+    from dropsignal.plans import sequence_model as sm
+
+    return sm.sequence_attributions(spark, sm.run_sequence_model(spark, data_dir))
+
+
+def static_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Static features of the sequence model ranked by mean absolute attribution."""
+    from dropsignal.plans import sequence_model as sm
+
+    return sm.static_importance(sequence_attributions(spark, data_dir))
+
+
+def importance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute attribution per channel and course day."""
+    from dropsignal.plans import sequence_model as sm
+
+    return sm.importance_by_day(sequence_attributions(spark, data_dir))
+
+
+def sequence_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributions with written static and by-day importance tables."""
+    from dropsignal.plans import sequence_model as sm
+
+    return sm.explain_sequence_model(spark, sm.run_sequence_model(spark, data_dir))

@@ -64,3 +64,26 @@ def test_forest_flow_laws(spark, odd):
     top = forest.global_importance(spark.read.parquet(f"{run.run_dir}/attributions")).collect()
     assert [r.rank for r in top] == list(range(1, min(20, k) + 1))
     assert all(a.mean_abs_phi >= b.mean_abs_phi for a, b in zip(top, top[1:]))
+
+
+def test_sequence_flow_laws(spark, odd):
+    from dropsignal.plans import sequence_model as sm
+
+    run = sm.run_sequence_model(spark, odd, epochs=3)
+    preds = sm.predictions(spark, run)
+    n_test = run.tensors.where("cohort = 'test'").count()
+    assert preds.count() == n_test == preds.select(*ENROLMENT_KEY).distinct().count()
+    assert preds.where("p <= 0 or p >= 1").count() == 0
+    hist = sm.training_history(spark, run).orderBy("epoch", "split").collect()
+    assert [(r.epoch, r.split) for r in hist] == [(e, s) for e in (1, 2, 3) for s in ("train", "validation")]
+    assert hist[-2].loss < hist[0].loss
+    final_val = hist[-1]
+    acc = preds.select(F.avg((F.col("predicted") == F.col("is_at_risk")).cast("double"))).collect()[0][0]
+    assert final_val.accuracy == pytest.approx(acc)
+    attr = sm.sequence_attributions(spark, run, explained=20, background=10)
+    per = attr.groupBy(*ENROLMENT_KEY).agg(F.sum("phi").alias("s"), F.first("base_value").alias("b"))
+    joined = per.join(preds, ENROLMENT_KEY)
+    assert joined.count() == min(20, n_test)
+    assert joined.select(F.max(F.abs(F.col("s") + F.col("b") - F.col("p")))).collect()[0][0] < 1e-4
+    by_day = sm.importance_by_day(attr)
+    assert by_day.count() == 182
