@@ -374,3 +374,53 @@ def sequence_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     from dropsignal.plans import sequence_model as sm
 
     return sm.explain_sequence_model(spark, sm.run_sequence_model(spark, data_dir))
+
+
+# ---- streams ------------------------------------------------------------------------
+
+def click_stream_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily click totals kept by a streaming job over the click-log files."""
+    from dropsignal.streaming import clicks
+
+    out = new_run_dir(spark, "click_stream_daily_clicks")
+    clicks.stream_daily_clicks(spark, data_dir, out).awaitTermination()
+    return clicks.current_daily_clicks(spark, out)
+
+
+def click_stream_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Early activity per enrolment kept by a streaming job over the click-log files."""
+    from dropsignal.streaming import clicks
+
+    out = new_run_dir(spark, "click_stream_activity_features")
+    clicks.stream_activity_features(spark, data_dir, out).awaitTermination()
+    return clicks.current_activity_features(spark, out)
+
+
+def submission_stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean scores kept by a streaming job over the submission files."""
+    from dropsignal.streaming import clicks
+
+    out = new_run_dir(spark, "submission_stream_daily_scores")
+    (a,) = _t(spark, data_dir, "assessments")
+    for q in clicks.stream_daily_scores(spark, data_dir, a, out):
+        q.awaitTermination()
+    return clicks.current_daily_scores(spark, out)
+
+
+# ---- CSV sources ----------------------------------------------------------------------
+
+def csv_scan_skip_bad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed click rows parsed from the raw export lines, over-long lines skipped."""
+    from dropsignal.sources import csv
+
+    (lines,) = _t(spark, data_dir, "click_export_lines")
+    return csv.csv_scan_skip_bad(lines)
+
+
+def click_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: data lines, skipped lines, loaded rows and click sum; writes
+    the typed click table and the skipped lines."""
+    from dropsignal.sources import csv
+
+    (lines,) = _t(spark, data_dir, "click_export_lines")
+    return csv.click_export_ingest(lines, new_run_dir(spark, "click_export_ingest"))

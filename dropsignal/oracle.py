@@ -39,6 +39,7 @@ _SQL_HOME = {
     "first_n_entities": "dropsignal.operators",
     "scaled_feature_rows": "dropsignal.operators",
     "sequence_tensors": "dropsignal.operators",
+    "daily_clicks_any_day": "dropsignal.streaming",
 }
 
 
