@@ -83,6 +83,8 @@ def train_forest(
     train_wide = feats.wide(snapshot).where(F.col("code_presentation").contains("2013"))
     stats = standard_scale(train_wide, feats.names)
     weights = {int(r["is_at_risk"]): float(r["weight"]) for r in class_weights(train_wide).collect()}
+    if not weights:
+        raise ValueError("the training cohort has no labelled rows")
 
     # The scaled rows are written once and read back: the fit makes many passes and
     # a lost executor then recomputes from this table, not from the raw click log.
@@ -123,10 +125,19 @@ def train_forest(
 
 
 def run_forest(spark: SparkSession, data_dir: str, **kw) -> ForestRun:
-    """Read the four inputs with explicit schemas, build snapshot features, train."""
+    """Read the four inputs with explicit schemas, build and write the snapshot
+    features once, and train from the written table.
+
+    Fitting the levels, the scaler, the class weights and the scaled rows each
+    read the features; reading the written table keeps the click log to one scan.
+    """
+    ensure_checkpoint_dir(spark)
     t = read_tables(spark, data_dir)
     snap = snapshot_features(t["student_info"], t["student_vle"], t["assessments"], t["student_assessment"])
-    return train_forest(spark, t["student_info"], snap, **kw)
+    run_dir = kw.pop("run_dir", None) or new_run_dir(spark, "forest")
+    path = f"{run_dir}/snapshot_features"
+    snap.write.parquet(path)
+    return train_forest(spark, t["student_info"], spark.read.parquet(path), run_dir=run_dir, **kw)
 
 
 def forest_report(run: ForestRun) -> DataFrame:

@@ -61,7 +61,13 @@ def _arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([clicks, scores], axis=2), static
 
 
-def build_tensors(student_info: DataFrame, student_vle: DataFrame, student_assessment: DataFrame, assessments: DataFrame):
+def build_tensors(
+    student_info: DataFrame,
+    student_vle: DataFrame,
+    student_assessment: DataFrame,
+    assessments: DataFrame,
+    sequences_path: str | None = None,
+):
     """Scaled model inputs of both cohorts and the static feature names.
 
     Sequences come from uniquely labelled enrolments with known studied credits;
@@ -71,6 +77,11 @@ def build_tensors(student_info: DataFrame, student_vle: DataFrame, student_asses
     """
     packed = panel.packed_sequences(student_info, student_vle, student_assessment, assessments)
     seqs = prepare.sequence_cohorts(packed)
+    if sequences_path:
+        # Both scalers and the tensors read the sequences: write them once so the
+        # click log is scanned once.
+        seqs.write.parquet(sequences_path)
+        seqs = seqs.sparkSession.read.parquet(sequences_path)
     levels = prepare.fit_levels(student_info)
     static_names = [*STATIC_NUMERIC, *levels.names]
     with_raw = seqs.withColumn(
@@ -291,8 +302,10 @@ def run_sequence_model(spark: SparkSession, data_dir: str, **kw) -> SequenceRun:
     """Read inputs with explicit schemas, build scaled tensors (written), train."""
     ensure_checkpoint_dir(spark)
     t = read_tables(spark, data_dir)
-    tensors, static_names = build_tensors(t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"])
     run_dir = new_run_dir(spark, "sequence_model")
+    tensors, static_names = build_tensors(
+        t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"], f"{run_dir}/sequences"
+    )
     path = f"{run_dir}/tensors"
     tensors.write.parquet(path)
     run = train_sequence_model(spark, spark.read.parquet(path), static_names, run_dir, **kw)
