@@ -285,6 +285,30 @@ def forest_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.explain_forest(forest.run_forest(spark, data_dir))
 
 
+# ---- trust checks ------------------------------------------------------------------
+
+def registration_withdrawal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort: scored enrolments already unregistered before the snapshot day."""
+    from dropsignal.plans import monitoring
+
+    (si, reg) = _t(spark, data_dir, "student_info", "student_registration")
+    return monitoring.registration_withdrawal_check(si, reg, SNAPSHOT_DAY)
+
+
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table of the forest's test-cohort probabilities in ten bins."""
+    from dropsignal.plans import forest, monitoring
+
+    return monitoring.calibration_table(forest.run_forest(spark, data_dir).predictions)
+
+
+def risk_by_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest-predicted and actual at-risk rates per test-cohort module presentation."""
+    from dropsignal.plans import forest, monitoring
+
+    return monitoring.risk_by_presentation(forest.run_forest(spark, data_dir).predictions)
+
+
 # ---- sequence preparation ----------------------------------------------------------
 
 def sequence_cohorts_frame(spark: SparkSession, data_dir: str) -> DataFrame:

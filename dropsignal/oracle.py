@@ -20,6 +20,7 @@ _SQL_HOME = {
     "flatten_sequence": "dropsignal.plans",
     "dataset_shape": "dropsignal.plans",
     "cohort_split": "dropsignal.plans",
+    "registration_withdrawal_check": "dropsignal.plans",
     "activity_features": "dropsignal.operators",
     "assessment_features": "dropsignal.operators",
     "daily_clicks": "dropsignal.operators",
