@@ -38,6 +38,8 @@ SEED = 42
 # MLlib trees are depth-bounded; this bound also bounds the broadcast model size.
 MAX_DEPTH = 10
 MAX_BINS = 64
+# Histogram budget per pass: more tree nodes are grown per pass over the data.
+MAX_MEMORY_MB = 1024
 
 
 @dataclass
@@ -109,6 +111,12 @@ def train_forest(
         featureSubsetStrategy="sqrt",
         impurity="gini",
         bootstrap=True,
+        maxMemoryInMB=MAX_MEMORY_MB,
+        # Each row's current node is kept beside the data (checkpointed into the
+        # shared checkpoint folder every ten passes) instead of sending the growing
+        # trees to every task on every pass.
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     model = forest.fit(train)
     model_path = f"{run_dir}/model"
