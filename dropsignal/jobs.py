@@ -309,6 +309,13 @@ def risk_by_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.risk_by_presentation(forest.run_forest(spark, data_dir).predictions)
 
 
+def forest_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test-cohort module presentation, the twenty enrolments the forest rates most at risk."""
+    from dropsignal.plans import forest, monitoring
+
+    return monitoring.watch_list(forest.run_forest(spark, data_dir).predictions)
+
+
 # ---- sequence preparation ----------------------------------------------------------
 
 def sequence_cohorts_frame(spark: SparkSession, data_dir: str) -> DataFrame:

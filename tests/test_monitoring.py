@@ -63,3 +63,24 @@ def test_risk_by_presentation_matches_brute_force(spark):
             assert r.at_risk_recall == pytest.approx(sum(positives) / len(positives))
         else:
             assert r.at_risk_recall is None
+
+
+def test_watch_list_matches_brute_force(spark):
+    rows = made_up_predictions()
+    # Made-up ties at the top of one presentation, so key order decides ranks.
+    rows += [(10_000 + i, "AAA", "2014J", 1, 0.99, 1) for i in range(4)]
+    got = monitoring.watch_list(spark.createDataFrame(rows, SCHEMA), size=5).collect()
+    groups = defaultdict(list)
+    for sid, m, pr, y, p, yhat in rows:
+        groups[(m, pr)].append((-p, sid, m, pr, y, p, yhat))
+    expected = set()
+    for key, members in groups.items():
+        for rank, (_, sid, m, pr, y, p, yhat) in enumerate(sorted(members)[:5], start=1):
+            expected.add((m, pr, rank, sid, p, yhat, y))
+    assert {tuple(r) for r in got} == expected
+
+
+def test_watch_list_limits_before_the_shuffle(spark):
+    df = monitoring.watch_list(spark.createDataFrame(made_up_predictions(), SCHEMA))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
