@@ -2,34 +2,55 @@
 
 Jobs that run NumPy code inside tasks (``mapInPandas``) ship functions that refer
 to this package. When it is not installed on the executors, the package folder is
-zipped once per session and added with ``addPyFile``, Spark's standard way to send
-Python code to every executor.
+zipped once per session into the shared checkpoint folder and added with
+``addPyFile``, Spark's standard way to send Python code to every executor.
 """
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
 
+from dropsignal.workspace import checkpoint_root
+
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Add a zip of this package to the session's Python path on executors."""
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
+def package_zip() -> bytes:
+    """The package's Python and SQL files as a zip archive, in memory."""
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="dropsignal-py-")
-    archive = os.path.join(folder, "dropsignal.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(root):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.join("dropsignal", os.path.relpath(full, root)))
-    spark.sparkContext.addPyFile(archive)
+    return buffer.getvalue()
+
+
+def _write_shared(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` with Hadoop's file system API (any shared store)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the session's Python path on executors."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    path = f"{checkpoint_root(spark)}/dropsignal/pyfiles/{uuid.uuid4().hex}/dropsignal.zip"
+    _write_shared(spark, path, package_zip())
+    spark.sparkContext.addPyFile(path)
     _SHIPPED.add(app)
