@@ -65,6 +65,19 @@ def test_forest_flow_laws(spark, odd):
     assert [r.rank for r in top] == list(range(1, min(20, k) + 1))
     assert all(a.mean_abs_phi >= b.mean_abs_phi for a, b in zip(top, top[1:]))
 
+    from dropsignal.plans import monitoring
+
+    bins = monitoring.calibration_table(preds).collect()
+    assert sum(r.rows for r in bins) == test_rows
+    assert all(r.lower <= r.mean_predicted <= r.upper for r in bins)
+    by_presentation = monitoring.risk_by_presentation(preds).collect()
+    assert sum(r.enrolments for r in by_presentation) == test_rows
+    watch = monitoring.watch_list(preds).collect()
+    for r in by_presentation:
+        listed = sorted((w.rank, w.p) for w in watch if (w.code_module, w.code_presentation) == (r.code_module, r.code_presentation))
+        assert [rank for rank, _ in listed] == list(range(1, min(20, r.enrolments) + 1))
+        assert all(a >= b for (_, a), (_, b) in zip(listed, listed[1:]))
+
 
 def test_sequence_flow_laws(spark, odd):
     from dropsignal.plans import sequence_model as sm
