@@ -12,10 +12,18 @@ the labelled enrolments exactly as the full snapshot job does.
 Batches are merged in increasing id order. A merged batch is recorded under
 ``merged/batch=<id>``; merging it again changes nothing, and a merge interrupted
 after its state was written finishes by recording it.
+
+Every ``compact_every`` merged batches the current state (one row per key) is
+written under ``compacted/upto=<id>``. Reading the state then takes the latest
+compaction plus the batches after it (a partition filter on the batch column), so
+a merge reads at most ``compact_every`` batch folders however many came before.
+An interrupted compaction leaves no ``_SUCCESS`` marker and is ignored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +32,9 @@ from dropsignal.keys import ENROLMENT_KEY, SNAPSHOT_DAY
 from dropsignal.operators.cleaning import early_submissions, labelled_enrolments
 from dropsignal.plans.snapshot import assemble_snapshot
 
+# Merged batches between two compactions of the activity state.
+COMPACT_EVERY = 8
+
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("id_student", T.LongType()),
@@ -45,6 +56,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Sub-folders of ``path`` named ``<prefix><number>``, by number."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return {}
+    found = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
+            found[int(name[len(prefix):])] = status.getPath().toString()
+    return found
+
+
 def batch_state(student_vle: DataFrame, student_assessment: DataFrame, assessments: DataFrame, day: int = SNAPSHOT_DAY) -> DataFrame:
     """The activity state contributed by one batch, one row per enrolment key."""
     clicks = (
@@ -117,24 +143,69 @@ def state_features(labelled: DataFrame, state: DataFrame) -> DataFrame:
 class SnapshotRefresher:
     """Merges batches into the activity state and feature table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, student_info: DataFrame, assessments: DataFrame, day: int = SNAPSHOT_DAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        student_info: DataFrame,
+        assessments: DataFrame,
+        day: int = SNAPSHOT_DAY,
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.student_info = student_info
         self.assessments = assessments
         self.day = day
+        self.compact_every = max(1, compact_every)
+
+    def _compactions(self) -> dict[int, str]:
+        """Complete compactions: batch id they cover up to -> folder."""
+        done = {}
+        for upto, folder in _numbered_folders(self.spark, f"{self.root}/compacted", "upto=").items():
+            for attempt in _numbered_folders(self.spark, folder, "").values():
+                if _exists(self.spark, f"{attempt}/_SUCCESS"):
+                    done[upto] = attempt
+        return done
 
     def _state_upto(self, batch_id: int | None) -> DataFrame:
+        """State after every merged batch with id below ``batch_id`` (all when None)."""
+        log_schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+        bases = {m: f for m, f in self._compactions().items() if batch_id is None or m < batch_id}
+        since = max(bases) if bases else None
+        parts = []
+        if since is not None:
+            base = self.spark.read.schema(STATE_SCHEMA).parquet(bases[since])
+            parts.append(base.withColumn("batch", F.lit(since).cast("long")))
         path = f"{self.root}/state"
-        if not _exists(self.spark, path):
+        if _exists(self.spark, path):
+            log = self.spark.read.schema(log_schema).parquet(path)
+            if batch_id is not None:
+                log = log.where(F.col("batch") < batch_id)
+            if since is not None:
+                log = log.where(F.col("batch") > since)
+            parts.append(log)
+        if not parts:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        log = self.spark.read.schema(T.StructType(STATE_SCHEMA.fields + [T.StructField("batch", T.LongType())])).parquet(path)
-        if batch_id is not None:
-            log = log.where(F.col("batch") < batch_id)
+        log = parts[0]
+        for part in parts[1:]:
+            log = log.unionByName(part)
         values = STATE_SCHEMA.fieldNames()[3:]
         latest = log.groupBy(*ENROLMENT_KEY).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*ENROLMENT_KEY, *[F.col(f"_v.{v}").alias(v) for v in values])
 
+    def _compact_if_due(self, batch_id: int) -> None:
+        """Write the state as of ``batch_id`` once ``compact_every`` batches have
+        been merged since the last compaction."""
+        done = self._compactions()
+        since = max((m for m in done if m <= batch_id), default=None)
+        merged = _numbered_folders(self.spark, f"{self.root}/merged", "batch=")
+        pending = [b for b in merged if b <= batch_id and (since is None or b > since)]
+        if len(pending) < self.compact_every:
+            return
+        target = f"{self.root}/compacted/upto={batch_id}/{uuid.uuid4().int % 10**12}"
+        self._state_upto(batch_id + 1).write.parquet(target)
+
     def merged(self, batch_id: int) -> bool:
         return _exists(self.spark, f"{self.root}/merged/batch={batch_id}/_SUCCESS")
 
@@ -150,6 +221,7 @@ class SnapshotRefresher:
             labelled = labelled_enrolments(self.student_info).join(changed.select(*ENROLMENT_KEY), ENROLMENT_KEY, "left_semi")
             state_features(labelled, changed).write.mode("append").parquet(f"{self.root}/features/batch={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{self.root}/merged/batch={batch_id}")
+        self._compact_if_due(batch_id)
         return True
 
     def current_state(self) -> DataFrame:
