@@ -22,8 +22,6 @@ An interrupted compaction leaves no ``_SUCCESS`` marker and is ignored.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +29,8 @@ from pyspark.sql import types as T
 from dropsignal.keys import ENROLMENT_KEY, SNAPSHOT_DAY
 from dropsignal.operators.cleaning import early_submissions, labelled_enrolments
 from dropsignal.plans.snapshot import assemble_snapshot
+from dropsignal.workspace import complete_compactions, new_attempt_id, numbered_folders
+from dropsignal.workspace import path_exists as _exists
 
 # Merged batches between two compactions of the activity state.
 COMPACT_EVERY = 8
@@ -50,27 +50,6 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Sub-folders of ``path`` named ``<prefix><number>``, by number."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return {}
-    found = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
-            found[int(name[len(prefix):])] = status.getPath().toString()
-    return found
-
-
 def batch_state(student_vle: DataFrame, student_assessment: DataFrame, assessments: DataFrame, day: int = SNAPSHOT_DAY) -> DataFrame:
     """The activity state contributed by one batch, one row per enrolment key."""
     clicks = (
@@ -161,12 +140,7 @@ class SnapshotRefresher:
 
     def _compactions(self) -> dict[int, str]:
         """Complete compactions: batch id they cover up to -> folder."""
-        done = {}
-        for upto, folder in _numbered_folders(self.spark, f"{self.root}/compacted", "upto=").items():
-            for attempt in _numbered_folders(self.spark, folder, "").values():
-                if _exists(self.spark, f"{attempt}/_SUCCESS"):
-                    done[upto] = attempt
-        return done
+        return complete_compactions(self.spark, f"{self.root}/compacted")
 
     def _state_upto(self, batch_id: int | None) -> DataFrame:
         """State after every merged batch with id below ``batch_id`` (all when None)."""
@@ -199,11 +173,11 @@ class SnapshotRefresher:
         been merged since the last compaction."""
         done = self._compactions()
         since = max((m for m in done if m <= batch_id), default=None)
-        merged = _numbered_folders(self.spark, f"{self.root}/merged", "batch=")
+        merged = numbered_folders(self.spark, f"{self.root}/merged", "batch=")
         pending = [b for b in merged if b <= batch_id and (since is None or b > since)]
         if len(pending) < self.compact_every:
             return
-        target = f"{self.root}/compacted/upto={batch_id}/{uuid.uuid4().int % 10**12}"
+        target = f"{self.root}/compacted/upto={batch_id}/{new_attempt_id()}"
         self._state_upto(batch_id + 1).write.parquet(target)
 
     def merged(self, batch_id: int) -> bool:

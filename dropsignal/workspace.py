@@ -46,3 +46,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/dropsignal/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Sub-folders of ``path`` named ``<prefix><number>``, by number."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return {}
+    found = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found[int(name[len(prefix):])] = status.getPath().toString()
+    return found
+
+
+def complete_compactions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Compactions under ``folder`` that finished: the batch id each covers up to,
+    mapped to its folder. A compaction is ``upto=<id>/<attempt>`` with a
+    ``_SUCCESS`` marker; an interrupted attempt has none and is ignored."""
+    done = {}
+    for upto, base in numbered_folders(spark, folder, "upto=").items():
+        for attempt in numbered_folders(spark, base, "").values():
+            if path_exists(spark, f"{attempt}/_SUCCESS"):
+                done[upto] = attempt
+    return done
+
+
+def new_attempt_id() -> str:
+    """A fresh all-digit folder name for one write attempt."""
+    return str(uuid.uuid4().int % 10**12)
