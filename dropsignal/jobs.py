@@ -316,6 +316,19 @@ def forest_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.watch_list(forest.run_forest(spark, data_dir).predictions)
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest and sequence model metrics over the same test enrolments, with class agreement."""
+    from dropsignal.plans import forest, monitoring
+    from dropsignal.plans import sequence_model as sm
+
+    forest_predictions = forest.run_forest(spark, data_dir).predictions
+    run = sm.run_sequence_model(spark, data_dir)
+    # The common rows feed several metric jobs: write them once.
+    path = f"{new_run_dir(spark, 'model_comparison')}/common_test_rows"
+    monitoring.common_test_rows(forest_predictions, sm.predictions(spark, run)).write.parquet(path)
+    return monitoring.compare_models(spark.read.parquet(path))
+
+
 # ---- sequence preparation ----------------------------------------------------------
 
 def sequence_cohorts_frame(spark: SparkSession, data_dir: str) -> DataFrame:

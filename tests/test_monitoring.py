@@ -84,3 +84,27 @@ def test_watch_list_limits_before_the_shuffle(spark):
     df = monitoring.watch_list(spark.createDataFrame(made_up_predictions(), SCHEMA))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_compare_models_uses_common_single_rows(spark):
+    rng = random.Random(11)
+    # Made-up scores of two models; the second misses some keys, the first has one key twice.
+    first = [(i, "AAA", "2014J", i % 2, rng.random(), 0) for i in range(60)]
+    first.append(first[0])
+    second = [(i, "AAA", "2014J", i % 2, rng.random(), 0) for i in range(10, 70)]
+    common = monitoring.common_test_rows(spark.createDataFrame(first, SCHEMA), spark.createDataFrame(second, SCHEMA))
+    got = {(r.model, r.metric): r.value for r in monitoring.compare_models(common).collect()}
+
+    p1 = {sid: p for sid, _, _, _, p, _ in first if sid != 0}
+    p2 = {sid: p for sid, _, _, _, p, _ in second}
+    keys = sorted(set(p1) & set(p2))
+    assert got[("both", "common_enrolments")] == len(keys)
+    agree = sum((p1[k] > 0.5) == (p2[k] > 0.5) for k in keys) / len(keys)
+    assert got[("both", "class_agreement")] == pytest.approx(agree)
+    for name, scores in (("forest", p1), ("sequence", p2)):
+        correct = sum(int(scores[k] > 0.5) == k % 2 for k in keys)
+        assert got[(name, "accuracy")] == pytest.approx(correct / len(keys))
+        pos = [scores[k] for k in keys if k % 2 == 1]
+        neg = [scores[k] for k in keys if k % 2 == 0]
+        pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+        assert got[(name, "roc_auc")] == pytest.approx(pairs / (len(pos) * len(neg)))
