@@ -316,6 +316,15 @@ def forest_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.watch_list(forest.run_forest(spark, data_dir).predictions)
 
 
+def forest_report_still_registered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest test metrics over all test rows and without enrolments unregistered before the snapshot day."""
+    from dropsignal.plans import forest, monitoring
+
+    (reg,) = _t(spark, data_dir, "student_registration")
+    predictions = forest.run_forest(spark, data_dir).predictions
+    return monitoring.metrics_still_registered(predictions, reg, SNAPSHOT_DAY)
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest and sequence model metrics over the same test enrolments, with class agreement."""
     from dropsignal.plans import forest, monitoring

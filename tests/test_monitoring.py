@@ -108,3 +108,18 @@ def test_compare_models_uses_common_single_rows(spark):
         neg = [scores[k] for k in keys if k % 2 == 0]
         pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
         assert got[(name, "roc_auc")] == pytest.approx(pairs / (len(pos) * len(neg)))
+
+
+def test_metrics_still_registered_drops_early_withdrawals(spark):
+    rng = random.Random(5)
+    # Made-up scores and registrations; key 3 has two registration copies.
+    preds = [(i, "AAA", "2014J", i % 2, rng.random(), 0) for i in range(40)]
+    regs = [(i, "AAA", "2014J", -10, (30 if i % 4 == 3 else 120 if i % 4 == 2 else None)) for i in range(40)]
+    regs.append(regs[3])
+    reg_df = spark.createDataFrame(regs, "id_student long, code_module string, code_presentation string, date_registration int, date_unregistration int")
+    got = {(r.rows_kept, r.metric): r.value for r in monitoring.metrics_still_registered(spark.createDataFrame(preds, SCHEMA), reg_df).collect()}
+    kept = [(y, p) for sid, _, _, y, p, _ in preds if sid % 4 != 3]
+    assert got[("all", "rows")] == 40
+    assert got[("still_registered", "rows")] == len(kept)
+    assert got[("still_registered", "accuracy")] == pytest.approx(sum(int(p > 0.5) == y for y, p in kept) / len(kept))
+    assert got[("all", "accuracy")] == pytest.approx(sum(int(p > 0.5) == y for _, _, _, y, p, _ in preds) / 40)
