@@ -316,6 +316,14 @@ def forest_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.watch_list(forest.run_forest(spark, data_dir).predictions)
 
 
+def sequence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table of the sequence model's test-cohort probabilities in ten bins."""
+    from dropsignal.plans import monitoring
+    from dropsignal.plans import sequence_model as sm
+
+    return monitoring.calibration_table(sm.predictions(spark, sm.run_sequence_model(spark, data_dir)))
+
+
 def forest_report_still_registered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest test metrics over all test rows and without enrolments unregistered before the snapshot day."""
     from dropsignal.plans import forest, monitoring
