@@ -38,6 +38,7 @@ _SQL_HOME = {
     "standard_scale": "dropsignal.operators",
     "scale_sequences": "dropsignal.operators",
     "first_n_entities": "dropsignal.operators",
+    "background_sample": "dropsignal.operators",
     "scaled_feature_rows": "dropsignal.operators",
     "sequence_tensors": "dropsignal.operators",
     "daily_clicks_any_day": "dropsignal.streaming",
