@@ -15,7 +15,6 @@ _SQL_HOME = {
     "daily_panel": "dropsignal.plans",
     "entity_day_grid": "dropsignal.plans",
     "join_daily_channels": "dropsignal.plans",
-    "build_sequences": "dropsignal.plans",
     "first_per_entity": "dropsignal.plans",
     "flatten_sequence": "dropsignal.plans",
     "dataset_shape": "dropsignal.plans",
@@ -39,8 +38,6 @@ _SQL_HOME = {
     "scale_sequences": "dropsignal.operators",
     "first_n_entities": "dropsignal.operators",
     "background_sample": "dropsignal.operators",
-    "scaled_feature_rows": "dropsignal.operators",
-    "sequence_tensors": "dropsignal.operators",
     "daily_clicks_any_day": "dropsignal.streaming",
 }
 
