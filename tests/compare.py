@@ -32,6 +32,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6) + 0.0
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
