@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropsignal.llm import decontaminate, mixing, sharding, simhash, toxicity
+from dropsignal.llm import decontaminate, mixing, quality, repeats, sharding, simhash, tokens, toxicity, warc
 from dropsignal.llm.tables import read_table, stored
+from dropsignal.workspace import new_run_dir
 
 SHINGLE_WORDS, MAX_BITS = 3, 3
 SHARDS = 8
@@ -56,3 +57,25 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, and its shard once a ninth is added."""
     tree = sharding.even_tree(SHARDS)
     return sharding.place(read_table(spark, folder, "documents"), tree, sharding.with_new_shard(tree))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page in seekable bundles and describe each record as read back."""
+    path = new_run_dir(spark, "web-archive")
+    warc.write_bundles(read_table(spark, folder, "pages"), path)
+    return warc.read_bundles(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judged(read_table(spark, folder, "documents"))
+
+
+def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, each document encoded as a whole."""
+    return tokens.count_by_section(read_table(spark, folder, "documents"), tokens.read_vocabulary())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 100 bytes and more that occur earlier."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"))
