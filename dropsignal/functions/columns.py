@@ -14,11 +14,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def qcol(name: str) -> Column:
-    """A column by its exact name, even when the name holds dots, spaces or quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -14,6 +14,7 @@ from dropsignal.operators import aggregates, cleaning
 from dropsignal.plans import panel as panel_plan
 from dropsignal.plans import prepare
 from dropsignal.plans.snapshot import snapshot_features, write_snapshot_features
+from dropsignal.sources import csv
 from dropsignal.sources.tables import read_table, read_tables
 from dropsignal.workspace import new_run_dir
 
@@ -110,6 +111,23 @@ def snapshot_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot_features(features, f"{new_run_dir(spark, 'snapshot_features')}/features")
 
 
+def course_files_to_features(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the six course CSV exports into typed tables under ``out_dir``, where every
+    other job can read them, and build the snapshot features from these tables.
+
+    Enrolments without a module or presentation code belong to no course and are left out.
+    """
+    csv.load_course_files(spark, csv_dir, out_dir)
+    return snapshot_features_job(spark, out_dir).where("code_module is not null and code_presentation is not null")
+
+
+def snapshot_input_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every snapshot input by what became of them."""
+    from dropsignal.plans import monitoring
+
+    return monitoring.snapshot_input_account(read_tables(spark, data_dir), new_run_dir(spark, "input_account"), SNAPSHOT_DAY)
+
+
 def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows tagged with their cohort."""
     return prepare.cohort_split(snapshot_features_frame(spark, data_dir))
@@ -273,9 +291,7 @@ def local_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked attributions of the first true positive and true negative."""
     from dropsignal.plans import forest
 
-    run = forest.run_forest(spark, data_dir)
-    attributions = forest.forest_attributions(spark, run.model_path, run.test_rows, run.features)
-    return forest.local_explanation(attributions, run.predictions, forest.forest_base_value(spark, run.model_path))
+    return forest.local_explanation(forest.run_forest(spark, data_dir))
 
 
 def forest_explanation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ map task and day to its reducer. Filters on the day column reach the Parquet sca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsignal.keys import ENROLMENT_KEY, SNAPSHOT_DAY
@@ -23,23 +23,28 @@ def activity_features(student_vle: DataFrame, day: int = SNAPSHOT_DAY) -> DataFr
     early = student_vle.where(F.col("date") < day)
     return early.groupBy(*ENROLMENT_KEY).agg(
         F.coalesce(F.sum("sum_click"), F.lit(0)).cast("bigint").alias("total_clicks_early"),
-        F.count_distinct("id_site").cast("bigint").alias("distinct_clicks_early"),
-        F.count_distinct("date").cast("bigint").alias("days_active_early"),
+        # Sets are bounded by a course's sites and days; two distinct counts would make
+        # Spark send every click row twice.
+        F.size(F.collect_set("id_site")).cast("bigint").alias("distinct_clicks_early"),
+        F.size(F.collect_set("date")).cast("bigint").alias("days_active_early"),
     )
 
 
-def approx_activity_features(student_vle: DataFrame, day: int = SNAPSHOT_DAY, rsd: float = 0.01) -> DataFrame:
-    """As :func:`activity_features`, with HyperLogLog++ sketches for the distinct counts.
+def approx_activity_features(student_vle: DataFrame, day: int = SNAPSHOT_DAY) -> DataFrame:
+    """As :func:`activity_features`, with sketches for the distinct counts.
 
-    Two exact distinct counts make Spark expand every click row once per distinct
-    column; the sketches keep one pass with fixed-size partial state per key, for
-    click logs where that expansion dominates. Clicks stay an exact sum.
+    A sketch stays small for a key with few sites and never exceeds a few kilobytes,
+    where the exact sets grow with the number of sites. Clicks stay an exact sum.
     """
     early = student_vle.where(F.col("date") < day)
+
+    def distinct(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, 12)), F.lit(0)).cast("bigint")
+
     return early.groupBy(*ENROLMENT_KEY).agg(
         F.coalesce(F.sum("sum_click"), F.lit(0)).cast("bigint").alias("total_clicks_early"),
-        F.approx_count_distinct("id_site", rsd).cast("bigint").alias("distinct_clicks_early"),
-        F.approx_count_distinct("date", rsd).cast("bigint").alias("days_active_early"),
+        distinct("id_site").alias("distinct_clicks_early"),
+        distinct("date").alias("days_active_early"),
     )
 
 

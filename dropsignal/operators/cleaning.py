@@ -114,14 +114,3 @@ def enrolment_key_check(student_info: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(*ENROLMENT_KEY, "copies", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting"))
     )
-
-
-def unique_labelled_keys(student_info: DataFrame) -> DataFrame:
-    """Enrolment keys with exactly one labelled row; sequences are packed only for these."""
-    return (
-        labelled_enrolments(student_info)
-        .groupBy(*ENROLMENT_KEY)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") == 1)
-        .select(*ENROLMENT_KEY)
-    )

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropsignal.functions.columns import qcol
 from dropsignal.keys import CATEGORY_COLUMNS
 
 
@@ -48,13 +47,6 @@ class OneHotLevels:
             for column, level, _ in self.indicators
         ]
 
-    def columns(self, dtype: str = "int") -> list[Column]:
-        """One 0/1 column per indicator; null and unseen values give 0 everywhere."""
-        return [
-            F.coalesce((F.col(column) == F.lit(level)).cast("int"), F.lit(0)).cast(dtype).alias(name)
-            for column, level, name in self.indicators
-        ]
-
     def long_form(self) -> Column:
         """An array of (indicator, value) structs, for exploding into long form."""
         return F.array(
@@ -112,28 +104,6 @@ class ScalerStats:
         )
         return spark.createDataFrame(list(zip(self.features, self.mean, self.scale)), schema)
 
-    def scaled(self, feature: str, column: Column | None = None) -> Column:
-        i = self.features.index(feature)
-        c = qcol(feature) if column is None else column
-        return (c.cast("double") - F.lit(self.mean[i])) / F.lit(self.scale[i])
-
-
-def fit_scaler(df: DataFrame, features: list[str]) -> ScalerStats:
-    """Mean and population deviation of each feature in one aggregation job."""
-    aggs = []
-    for i, f in enumerate(features):
-        x = qcol(f).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = df.agg(*aggs).collect()[0]
-    means, scales = [], []
-    for i in range(len(features)):
-        m = row[f"m{i}"]
-        s = row[f"s{i}"]
-        means.append(float(m) if m is not None else 0.0)
-        scales.append(float(s) if s is not None and s != 0.0 else 1.0)
-    return ScalerStats(list(features), means, scales)
-
-
 def fit_array_scaler(df: DataFrame, array_col: str, names: list[str]) -> ScalerStats:
     """Mean and population deviation of each element of an array column, one job."""
     aggs = []
@@ -156,17 +126,6 @@ def scale_array_column(array_col: str, stats: ScalerStats) -> Column:
     )
 
 
-def scaler_stats_frame(df: DataFrame, features: list[str], name: str = "feature") -> DataFrame:
-    """The scaler statistics as a DataFrame computed entirely by Spark (no driver hop)."""
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias(name), qcol(f).cast("double").alias("x")) for f in features])).alias("s")
-    ).select("s.*")
-    return long.groupBy(name).agg(
-        F.avg("x").alias("mean"),
-        F.when((F.stddev_pop("x") == 0) | F.stddev_pop("x").isNull(), F.lit(1.0)).otherwise(F.stddev_pop("x")).alias("scale"),
-    )
-
-
 def balanced_weights(df: DataFrame, label: str = "is_at_risk") -> DataFrame:
     """Per label value: its row count and weight ``n / (2 * n_c)`` for a binary label.
 

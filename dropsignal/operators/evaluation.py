@@ -21,11 +21,6 @@ PROB_CLIP = 1e-7
 AUC_THRESHOLDS = 200
 
 
-def with_predictions(scored: DataFrame, p: str = PROB, threshold: float = 0.5) -> DataFrame:
-    """Adds ``predicted``: 1 when ``p`` is strictly above the threshold."""
-    return scored.withColumn("predicted", predicted_class(p, threshold))
-
-
 def confusion_counts(scored: DataFrame, label: str = LABEL, p: str = PROB, threshold: float = 0.5) -> DataFrame:
     """One row: tp, fp, fn, tn and n at the threshold."""
     y = F.col(label)
@@ -101,14 +96,27 @@ def score_counts(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFr
     )
 
 
-def cumulative_below(counts: DataFrame, ranges: int = 64) -> DataFrame:
+def _range_of(column: str, cuts: list[float], first: int = 0) -> Column:
+    """Number of the range between sorted ``cuts`` that a value lies in, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    return F.when(F.col(column) <= cuts[middle], _range_of(column, cuts[:middle], first)).otherwise(
+        _range_of(column, cuts[middle + 1 :], first + middle + 1)
+    )
+
+
+def cumulative_below(counts: DataFrame) -> DataFrame:
     """Adds ``pos_below``/``neg_below``: rows with a strictly lower score.
 
-    Distinct scores are range-partitioned into ordered score ranges; running sums
-    are taken inside each range (a window per range) and the totals of all lower
-    ranges, a table of at most ``ranges`` rows, are added on.
+    The scores are cut into ranges at quantiles, found once and then part of the plan,
+    so every use of the result agrees on them. Running sums are taken inside each range
+    (a window per range) and the totals of all lower ranges, a table of one row per
+    range, are added on.
     """
-    ranged = counts.repartitionByRange(ranges, "score").withColumn("_range", F.spark_partition_id())
+    ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = sorted(set(counts.approxQuantile("score", [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
+    ranged = counts.withColumn("_range", _range_of("score", cuts))
     inside = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*",

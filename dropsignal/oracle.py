@@ -21,6 +21,7 @@ _SQL_HOME = {
     "dataset_shape": "dropsignal.plans",
     "cohort_split": "dropsignal.plans",
     "registration_withdrawal_check": "dropsignal.plans",
+    "snapshot_input_account": "dropsignal.plans",
     "activity_features": "dropsignal.operators",
     "assessment_features": "dropsignal.operators",
     "daily_clicks": "dropsignal.operators",

@@ -30,7 +30,7 @@ from dropsignal.operators.treeshap import pad, trees_from_node_rows
 from dropsignal.plans.prepare import ForestFeatures, class_weights, fit_levels, standard_scale
 from dropsignal.plans.snapshot import snapshot_features
 from dropsignal.sources.tables import read_tables
-from dropsignal.workers import ship_package
+from dropsignal.workers import ship_package, spread
 from dropsignal.workspace import ensure_checkpoint_dir, new_run_dir
 
 NUM_TREES = 100
@@ -54,7 +54,11 @@ class ForestRun:
     model: RandomForestClassificationModel
     model_path: str
     scaled: DataFrame  # both cohorts: key, cohort, is_at_risk, x (array<double>)
-    predictions: DataFrame  # test rows: key, is_at_risk, p, predicted
+    scored: DataFrame  # test rows: key, is_at_risk, x, p, predicted
+
+    @property
+    def predictions(self) -> DataFrame:
+        return self.scored.drop("x")
 
     @property
     def test_rows(self) -> DataFrame:
@@ -122,14 +126,13 @@ def train_forest(
     model_path = f"{run_dir}/model"
     model.write().save(model_path)
 
-    test = scaled.where(F.col("cohort") == "test").select(*ENROLMENT_KEY, "is_at_risk", array_to_vector("x").alias("features"))
+    test = scaled.where(F.col("cohort") == "test").select(*ENROLMENT_KEY, "is_at_risk", "x", array_to_vector("x").alias("features"))
     scored = model.transform(test).select(
-        *ENROLMENT_KEY, "is_at_risk", vector_to_array("probability")[1].alias("p")
+        *ENROLMENT_KEY, "is_at_risk", "x", vector_to_array("probability")[1].alias("p")
     ).withColumn("predicted", predicted_class("p"))
     pred_path = f"{run_dir}/test_predictions"
     scored.write.parquet(pred_path)
-    predictions = spark.read.parquet(pred_path)
-    return ForestRun(run_dir, feats.names, levels, stats, weights, model, model_path, scaled, predictions)
+    return ForestRun(run_dir, feats.names, levels, stats, weights, model, model_path, scaled, spark.read.parquet(pred_path))
 
 
 def run_forest(spark: SparkSession, data_dir: str, **kw) -> ForestRun:
@@ -244,8 +247,7 @@ def forest_attributions(spark: SparkSession, model_path: str, rows: DataFrame, f
                 }
             )
 
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    explained = rows.select(*ENROLMENT_KEY, "x").repartition(parts, *ENROLMENT_KEY).mapInPandas(explain, _ATTR_SCHEMA)
+    explained = spread(rows.select(*ENROLMENT_KEY, "x"), *ENROLMENT_KEY).mapInPandas(explain, _ATTR_SCHEMA)
     names = F.array(*[F.lit(f) for f in features])
     return explained.select(
         *ENROLMENT_KEY, F.posexplode(F.arrays_zip(F.col("x"), F.col("phi"))).alias("i", "v")
@@ -268,17 +270,39 @@ def global_importance(attributions: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def local_explanation(attributions: DataFrame, predictions: DataFrame, base_value: DataFrame) -> DataFrame:
-    """Ranked attributions of the first true positive and first true negative."""
-    exemplars = evaluation.pick_exemplars(predictions).select("kind", *ENROLMENT_KEY)
-    picked = (
-        attributions.join(F.broadcast(exemplars), ENROLMENT_KEY)
-        .dropDuplicates(["kind", "feature"])
-        .crossJoin(F.broadcast(base_value))
+def exemplar_rows(scored: DataFrame) -> DataFrame:
+    """One scored row for each exemplar: ``kind``, key, ``x`` and ``p``.
+
+    A key can have several rows; of those that show what the exemplar stands for, the one
+    with the smallest probability is taken, whole.
+    """
+    exemplars = evaluation.pick_exemplars(scored)
+    shown = F.when(F.col("kind") == "true_positive", 1).otherwise(0)
+    misfit = (F.col("is_at_risk") != shown) | (F.col("predicted") != shown)
+    return (
+        scored.join(F.broadcast(exemplars), ENROLMENT_KEY)
+        .groupBy("kind", *ENROLMENT_KEY)
+        .agg(F.min(F.struct(misfit.alias("misfit"), "p", "x")).alias("row"))
+        .select("kind", *ENROLMENT_KEY, "row.x", "row.p")
     )
+
+
+def local_explanation(run: ForestRun) -> DataFrame:
+    """Ranked attributions of the first true positive and first true negative.
+
+    Only these two rows are explained, and apart: both can have the same key.
+    """
+    spark = run.scored.sparkSession
+    rows = exemplar_rows(run.scored)
+    explained = [
+        forest_attributions(spark, run.model_path, rows.where(F.col("kind") == kind), run.features).withColumn("kind", F.lit(kind))
+        for kind in ("true_positive", "true_negative")
+    ]
     order = Window.partitionBy("kind").orderBy(F.abs("phi").desc(), F.col("feature").asc())
-    return picked.select(
-        "kind", *ENROLMENT_KEY, "feature", "value", "phi", "base_value", F.row_number().over(order).cast("int").alias("rank")
+    return (
+        explained[0].unionByName(explained[1])
+        .crossJoin(F.broadcast(forest_base_value(spark, run.model_path)))
+        .select("kind", *ENROLMENT_KEY, "feature", "value", "phi", "base_value", F.row_number().over(order).cast("int").alias("rank"))
     )
 
 
@@ -292,5 +316,5 @@ def explain_forest(run: ForestRun) -> DataFrame:
     attributions = spark.read.parquet(attr_path)
     base = forest_base_value(spark, run.model_path)
     global_importance(attributions).write.parquet(f"{run.run_dir}/global_importance")
-    local_explanation(attributions, run.predictions, base).write.parquet(f"{run.run_dir}/local_explanation")
+    local_explanation(run).write.parquet(f"{run.run_dir}/local_explanation")
     return attributions.crossJoin(F.broadcast(base))

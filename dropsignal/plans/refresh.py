@@ -5,16 +5,17 @@ kept: click sum, the set of sites and the set of days seen before the snapshot
 day (both bounded by the course, not by activity), and the running sum and
 counts of early scores. Merging a batch aggregates only the batch by enrolment,
 combines it with the current state of the keys it touches, and appends those keys'
-new state, plus their refreshed feature rows, under ``batch=<id>``. The current
-state is the latest row per key across batches; the current features join it to
-the labelled enrolments exactly as the full snapshot job does.
+new state under ``state/batch=<id>`` and their refreshed feature rows under
+``features/upto=<id>``. The current state and the current feature table are the
+latest rows per key across batches; enrolments without activity have zero features.
 
 Batches are merged in increasing id order. A merged batch is recorded under
 ``merged/batch=<id>``; merging it again changes nothing, and a merge interrupted
-after its state was written finishes by recording it.
+between its writes is finished by merging the batch again.
 
 Every ``compact_every`` merged batches the current state (one row per key) is
-written under ``compacted/upto=<id>``. Reading the state then takes the latest
+written under ``compacted/upto=<id>``, and the feature table under
+``feature_table/upto=<id>``. Reading either then takes the latest
 compaction plus the batches after it (a partition filter on the batch column), so
 a merge reads at most ``compact_every`` batch folders however many came before.
 An interrupted compaction leaves no ``_SUCCESS`` marker and is ignored.
@@ -25,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from dropsignal.keys import ENROLMENT_KEY, SNAPSHOT_DAY
 from dropsignal.operators.cleaning import early_submissions, labelled_enrolments
@@ -142,8 +144,9 @@ class SnapshotRefresher:
         """Complete compactions: batch id they cover up to -> folder."""
         return complete_compactions(self.spark, f"{self.root}/compacted")
 
-    def _state_upto(self, batch_id: int | None) -> DataFrame:
-        """State after every merged batch with id below ``batch_id`` (all when None)."""
+    def _state_upto(self, batch_id: int | None, keys: DataFrame | None = None) -> DataFrame:
+        """State after every merged batch with id below ``batch_id`` (all when None),
+        of the enrolments in ``keys`` (all when None)."""
         log_schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
         bases = {m: f for m, f in self._compactions().items() if batch_id is None or m < batch_id}
         since = max(bases) if bases else None
@@ -164,6 +167,8 @@ class SnapshotRefresher:
         log = parts[0]
         for part in parts[1:]:
             log = log.unionByName(part)
+        if keys is not None:
+            log = log.join(keys, ENROLMENT_KEY, "left_semi")
         values = STATE_SCHEMA.fieldNames()[3:]
         latest = log.groupBy(*ENROLMENT_KEY).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*ENROLMENT_KEY, *[F.col(f"_v.{v}").alias(v) for v in values])
@@ -177,6 +182,7 @@ class SnapshotRefresher:
         pending = [b for b in merged if b <= batch_id and (since is None or b > since)]
         if len(pending) < self.compact_every:
             return
+        self.current_features().write.parquet(f"{self.root}/feature_table/upto={batch_id}/{new_attempt_id()}")
         target = f"{self.root}/compacted/upto={batch_id}/{new_attempt_id()}"
         self._state_upto(batch_id + 1).write.parquet(target)
 
@@ -189,11 +195,12 @@ class SnapshotRefresher:
             return False
         target = f"{self.root}/state/batch={batch_id}"
         if not _exists(self.spark, f"{target}/_SUCCESS"):
-            new = combine(self._state_upto(batch_id), batch_state(student_vle, student_assessment, self.assessments, self.day))
-            new.write.mode("append").parquet(target)
-            changed = self.spark.read.parquet(target)
+            new = batch_state(student_vle, student_assessment, self.assessments, self.day)
+            combine(self._state_upto(batch_id, new.select(*ENROLMENT_KEY)), new).write.mode("append").parquet(target)
+        if batch_id not in complete_compactions(self.spark, f"{self.root}/features"):
+            changed = self.spark.read.schema(STATE_SCHEMA).parquet(target)
             labelled = labelled_enrolments(self.student_info).join(changed.select(*ENROLMENT_KEY), ENROLMENT_KEY, "left_semi")
-            state_features(labelled, changed).write.mode("append").parquet(f"{self.root}/features/batch={batch_id}")
+            state_features(labelled, changed).write.parquet(f"{self.root}/features/upto={batch_id}/{new_attempt_id()}")
         self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{self.root}/merged/batch={batch_id}")
         self._compact_if_due(batch_id)
         return True
@@ -202,5 +209,16 @@ class SnapshotRefresher:
         return self._state_upto(None)
 
     def current_features(self) -> DataFrame:
-        """The snapshot feature table as of every merged batch."""
-        return state_features(labelled_enrolments(self.student_info), self.current_state())
+        """The snapshot feature table as of every merged batch: for each enrolment, the
+        rows written by the last batch that changed it."""
+        table = complete_compactions(self.spark, f"{self.root}/feature_table")
+        since = max(table, default=-1)
+        batches = complete_compactions(self.spark, f"{self.root}/features")
+        folders = {since: table[since]} if table else {}
+        folders |= {batch: folder for batch, folder in batches.items() if batch > since}
+        idle = state_features(labelled_enrolments(self.student_info), self.spark.createDataFrame([], STATE_SCHEMA))
+        log = idle.withColumn("_batch", F.lit(-2))
+        for batch, folder in folders.items():
+            log = log.unionByName(self.spark.read.schema(idle.schema).parquet(folder).withColumn("_batch", F.lit(batch)))
+        latest = F.max("_batch").over(Window.partitionBy(*ENROLMENT_KEY))
+        return log.withColumn("_latest", latest).where("_batch = _latest").drop("_batch", "_latest")

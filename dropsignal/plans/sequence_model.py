@@ -2,18 +2,14 @@
 plus static features, trained on the earlier cohort and scored on the later one,
 with its training history, evaluation and DeepLIFT explanations.
 
-Training is data-parallel local SGD (model averaging): training enrolments are
-hashed into shards of bounded size, written once by ``checkpoint()`` so every epoch
-reads the same partitions; each epoch broadcasts the current weights and Adam
-moments, every shard runs one shuffled pass of mini-batch Adam in a Python task,
-and the driver averages the shards' weights (weighted by rows). With one shard
-this is exactly serial training. Only weights (a few thousand numbers per shard)
-reach the driver. Scoring and history are narrow maps plus Spark aggregations.
+The model is fitted on at most ``MAX_TRAINING_ROWS`` training enrolments, chosen by a hash
+of their keys, by mini-batch Adam in one task; a corpus of any size is trained the same
+way. Only the weights after each epoch (a few thousand numbers) reach the driver. Scoring
+and history cover all enrolments with narrow maps and Spark aggregations.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,13 +24,14 @@ from dropsignal.operators import evaluation
 from dropsignal.operators.encoding import fit_array_scaler, scale_array_column
 from dropsignal.plans import panel, prepare
 from dropsignal.sources.tables import read_tables
-from dropsignal.workers import ship_package
+from dropsignal.workers import ship_package, spread
 from dropsignal.workspace import ensure_checkpoint_dir, new_run_dir
 
 EPOCHS = 10
 BATCH = 64
 SEED = 42
-ROWS_PER_SHARD = 50_000
+# Enrolments used for the fit; more add little to a model with a few thousand weights.
+MAX_TRAINING_ROWS = 50_000
 STATIC_NUMERIC = ["num_of_prev_attempts", "studied_credits"]
 
 _TENSOR_COLS = [*ENROLMENT_KEY, "cohort", "is_at_risk", "clicks", "scores", "static"]
@@ -101,17 +98,6 @@ def build_tensors(
     return tensors, static_names
 
 
-_SHARD_SCHEMA = T.StructType(
-    [
-        T.StructField("rows", T.LongType()),
-        T.StructField("steps", T.LongType()),
-        T.StructField("params", T.ArrayType(T.DoubleType())),
-        T.StructField("m", T.ArrayType(T.DoubleType())),
-        T.StructField("v", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
 def train_sequence_model(
     spark: SparkSession,
     tensors: DataFrame,
@@ -120,70 +106,47 @@ def train_sequence_model(
     epochs: int = EPOCHS,
     batch: int = BATCH,
     seed: int = SEED,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    max_rows: int = MAX_TRAINING_ROWS,
 ) -> SequenceRun:
-    """Train with per-epoch model averaging over bounded shards; keeps each epoch's weights."""
+    """Train on a bounded sample of the training cohort; keeps each epoch's weights."""
     from dropsignal.operators import gru
 
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     train = tensors.where(F.col("cohort") == "train")
     counts = {int(r["is_at_risk"]): int(r["n"]) for r in train.groupBy("is_at_risk").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_train = sum(counts.values())
-    weights = {label: n_train / (2.0 * n) for label, n in counts.items()}
+    weights = {label: sum(counts.values()) / (2.0 * n) for label, n in counts.items()}
     weight = F.lit(1.0)
     for label, w in weights.items():
         weight = F.when(F.col("is_at_risk") == label, F.lit(w)).otherwise(weight)
-    n_shards = max(1, math.ceil(n_train / rows_per_shard))
-    shards = (
+    sample = (
         train.select(*ENROLMENT_KEY, "is_at_risk", weight.alias("weight"), "clicks", "scores", "static")
-        .repartition(n_shards, *ENROLMENT_KEY)
+        .orderBy(F.xxhash64(*ENROLMENT_KEY), *ENROLMENT_KEY)
+        .limit(max_rows)
+        .coalesce(1)
         .checkpoint(eager=True)
     )
-
     shapes = gru.shapes_for(len(CHANNELS), len(static_names))
-    params = gru.init_params(len(CHANNELS), len(static_names), seed)
-    state = (gru.flatten(params), np.zeros_like(gru.flatten(params)), np.zeros_like(gru.flatten(params)), 0)
-    run = SequenceRun(run_dir, static_names, tensors, [], shapes, weights)
-
-    for epoch in range(1, epochs + 1):
-        shared = spark.sparkContext.broadcast(state)
 
-        def one_epoch(batches, epoch=epoch, shared=shared):
-            from pyspark import TaskContext
+    def fit(batches):
+        from dropsignal.operators import gru as model
 
-            from dropsignal.operators import gru as model
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(ENROLMENT_KEY, kind="stable")
+        seq, stat = _arrays(pdf)
+        y = pdf["is_at_risk"].to_numpy(dtype=np.float64)
+        w = pdf["weight"].to_numpy(dtype=np.float64)
+        params = model.init_params(len(CHANNELS), len(static_names), seed)
+        m, v = ({k: np.zeros_like(x) for k, x in params.items()} for _ in range(2))
+        step = 0
+        for epoch in range(1, epochs + 1):
+            step = model.train_epoch(params, m, v, step, seq, stat, y, w, batch, np.random.default_rng([seed, epoch, 0]))
+            yield pd.DataFrame({"epoch": [epoch], "params": [model.flatten(params)]})
 
-            frames = [b for b in batches if not b.empty]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True).sort_values(ENROLMENT_KEY, kind="stable")
-            seq, stat = _arrays(pdf)
-            y = pdf["is_at_risk"].to_numpy(dtype=np.float64)
-            w = pdf["weight"].to_numpy(dtype=np.float64)
-            flat, m_flat, v_flat, step = shared.value
-            P = model.unflatten(flat, shapes)
-            m = model.unflatten(m_flat, shapes)
-            v = model.unflatten(v_flat, shapes)
-            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            steps = model.train_epoch(P, m, v, step, seq, stat, y, w, batch, rng)
-            yield pd.DataFrame(
-                {
-                    "rows": [len(pdf)],
-                    "steps": [steps],
-                    "params": [model.flatten(P)],
-                    "m": [model.flatten(m)],
-                    "v": [model.flatten(v)],
-                }
-            )
-
-        results = shards.mapInPandas(one_epoch, _SHARD_SCHEMA).collect()
-        shared.unpersist()
-        total = sum(r["rows"] for r in results)
-        avg = [sum(np.asarray(r[k]) * r["rows"] for r in results) / total for k in ("params", "m", "v")]
-        state = (avg[0], avg[1], avg[2], max(int(r["steps"]) for r in results))
-        run.epoch_params.append(avg[0])
-    return run
+    fitted = sorted(sample.mapInPandas(fit, "epoch int, params array<double>").collect())
+    return SequenceRun(run_dir, static_names, tensors, [np.asarray(r["params"]) for r in fitted], shapes, weights)
 
 
 _SCORE_SCHEMA = T.StructType(
@@ -226,8 +189,7 @@ def score_epochs(spark: SparkSession, run: SequenceRun, rows: DataFrame, epochs:
                     }
                 )
 
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    return rows.select(*_TENSOR_COLS).repartition(parts, *ENROLMENT_KEY).mapInPandas(score, _SCORE_SCHEMA)
+    return spread(rows.select(*_TENSOR_COLS), *ENROLMENT_KEY).mapInPandas(score, _SCORE_SCHEMA)
 
 
 def predictions(spark: SparkSession, run: SequenceRun) -> DataFrame:
@@ -240,8 +202,8 @@ def predictions(spark: SparkSession, run: SequenceRun) -> DataFrame:
 def training_history(spark: SparkSession, run: SequenceRun) -> DataFrame:
     """Per epoch and split: loss, accuracy, precision, recall and 200-threshold AUC.
 
-    All epochs are scored in one pass; the measures are one grouped aggregation,
-    and the bucketed AUC uses at most 199 buckets per (epoch, split).
+    All epochs are scored in one pass. One aggregation by bucket of the probability, at
+    most 199 per (epoch, split), carries every sum; the measures are rolled up from it.
     """
     epochs = list(range(1, len(run.epoch_params) + 1))
     scored = score_epochs(spark, run, run.tensors, epochs).withColumn(
@@ -254,31 +216,30 @@ def training_history(spark: SparkSession, run: SequenceRun) -> DataFrame:
     y = F.col("is_at_risk").cast("double")
     bce = -(y * F.log(q) + (1 - y) * F.log(1 - q))
     yhat = evaluation.predicted_class("p")
-    scored = scored.withColumn("_w", weight).withColumn("_bce", bce).withColumn("_yhat", yhat)
-    counts = scored.groupBy("epoch", "split").agg(
-        (F.sum(F.col("_w") * F.col("_bce")) / F.count(F.lit(1))).alias("loss"),
-        F.count_if((F.col("is_at_risk") == 1) & (F.col("_yhat") == 1)).alias("tp"),
-        F.count_if((F.col("is_at_risk") == 0) & (F.col("_yhat") == 1)).alias("fp"),
-        F.count_if((F.col("is_at_risk") == 1) & (F.col("_yhat") == 0)).alias("fn"),
-        F.count_if((F.col("is_at_risk") == 0) & (F.col("_yhat") == 0)).alias("tn"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    at_risk = F.col("is_at_risk") == 1
     bucket = F.greatest(F.ceil(F.col("p") * (evaluation.AUC_THRESHOLDS - 1)), F.lit(1))
     per_bucket = scored.groupBy("epoch", "split", bucket.alias("b")).agg(
-        F.count_if(F.col("is_at_risk") == 1).alias("pos"), F.count_if(F.col("is_at_risk") == 0).alias("neg")
+        F.sum(weight * bce).alias("loss"),
+        F.count_if(at_risk & (yhat == 1)).alias("tp"),
+        F.count_if(~at_risk & (yhat == 1)).alias("fp"),
+        F.count_if(at_risk & (yhat == 0)).alias("fn"),
+        F.count_if(~at_risk & (yhat == 0)).alias("tn"),
+        F.count_if(at_risk).alias("pos"),
+        F.count_if(~at_risk).alias("neg"),
     )
     below = Window.partitionBy("epoch", "split").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    auc = (
+    pairs = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
+    measures = (
         per_bucket.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
         .groupBy("epoch", "split")
         .agg(
-            F.try_divide(
-                F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))),
-                (F.sum("pos") * F.sum("neg")).cast("double"),
-            ).alias("auc")
+            F.try_divide(F.sum(pairs), (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"),
+            (F.sum("loss") / F.sum(F.col("pos") + F.col("neg"))).alias("loss"),
+            *[F.sum(c).alias(c) for c in ("tp", "fp", "fn", "tn")],
+            F.sum(F.col("pos") + F.col("neg")).alias("n"),
         )
     )
-    return counts.join(auc, ["epoch", "split"], "left").select(
+    return measures.select(
         F.col("epoch").cast("int"),
         "split",
         F.col("loss").cast("double"),

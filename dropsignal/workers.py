@@ -13,7 +13,7 @@ import os
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dropsignal.workspace import checkpoint_root
 
@@ -54,3 +54,12 @@ def ship_package(spark: SparkSession) -> None:
     _write_shared(spark, path, package_zip())
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in at least as many partitions as there are cores, for costly Python work.
+
+    A table with enough partitions of its own is left as it is and not shuffled.
+    """
+    wanted = max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted, *keys)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dropsignal import jobs
@@ -38,3 +40,30 @@ def test_refresh_with_compaction_matches_full_job(spark, data_root, scratch):
         again.merge(i, vle[i], subs[i])
     plain = canonical(again.current_state())
     assert before.exceptAll(plain).count() == 0 and plain.exceptAll(before).count() == 0
+
+
+def test_interrupted_merge_is_finished_by_a_retry(spark, data_root, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    info, assessments = read_table(spark, data_dir, "student_info"), read_table(spark, data_dir, "assessments")
+    vle, subs = read_table(spark, data_dir, "student_vle"), read_table(spark, data_dir, "student_assessment")
+    full = jobs.snapshot_features_frame(spark, data_dir)
+    write = DataFrameWriter.parquet
+    for allowed in range(5):
+        refresher = SnapshotRefresher(spark, os.path.join(scratch, f"stop{allowed}"), info, assessments, compact_every=1)
+        done = []
+
+        def stopping(self, *args, done=done, allowed=allowed, **kwargs):
+            if len(done) == allowed:
+                raise OSError("stopped here by the test")
+            write(self, *args, **kwargs)
+            done.append(args)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(OSError):
+            refresher.merge(0, vle, subs)
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        refresher.merge(0, vle, subs)
+        got = refresher.current_features()
+        assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
