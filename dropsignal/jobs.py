@@ -301,6 +301,25 @@ def forest_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.explain_forest(forest.run_forest(spark, data_dir))
 
 
+def early_warning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early in a course the forest recognises at-risk enrolments."""
+    from dropsignal.plans import forest
+
+    return forest.early_warning_curve(spark, data_dir)
+
+
+def score_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save both models, then score with what was saved every enrolment outside
+    the training cohort, finished or in progress."""
+    from dropsignal.plans import forest, scoring, sequence_model
+
+    forest_dir = forest.run_forest(spark, data_dir).run_dir
+    sequence_dir = sequence_model.run_sequence_model(spark, data_dir).run_dir
+    path = f"{new_run_dir(spark, 'scores')}/scores"
+    scoring.score_enrolments(spark, read_tables(spark, data_dir), forest_dir, sequence_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- trust checks ------------------------------------------------------------------
 
 def registration_withdrawal_check(spark: SparkSession, data_dir: str) -> DataFrame:

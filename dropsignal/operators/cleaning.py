@@ -14,16 +14,18 @@ def derive_label(student_info: DataFrame) -> DataFrame:
     return student_info.select(*ENROLMENT_KEY, "final_result", at_risk_label().alias("is_at_risk"))
 
 
+def enrolments_with_label(student_info: DataFrame) -> DataFrame:
+    """Enrolment rows with ``is_at_risk`` in place of ``final_result``, null while open."""
+    cols = [c for c in student_info.columns if c != "final_result"]
+    return student_info.select(*cols, at_risk_label().alias("is_at_risk"))
+
+
 def labelled_enrolments(student_info: DataFrame) -> DataFrame:
     """Enrolment rows with a final result, ``is_at_risk`` in place of ``final_result``.
 
     Repeated rows stay repeated; attempts keep their nulls here.
     """
-    cols = [c for c in student_info.columns if c != "final_result"]
-    return (
-        student_info.select(*cols, at_risk_label().alias("is_at_risk"))
-        .where(F.col("is_at_risk").isNotNull())
-    )
+    return enrolments_with_label(student_info).where(F.col("is_at_risk").isNotNull())
 
 
 def drop_incomplete_rows(student_info: DataFrame) -> DataFrame:

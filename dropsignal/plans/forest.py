@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from dropsignal.functions.columns import cohort, predicted_class
-from dropsignal.keys import ENROLMENT_KEY
+from dropsignal.keys import ENROLMENT_KEY, SNAPSHOT_DAY
 from dropsignal.operators import evaluation
 from dropsignal.operators.encoding import OneHotLevels, ScalerStats, scale_array_column
 from dropsignal.operators.treeshap import pad, trees_from_node_rows
 from dropsignal.plans.prepare import ForestFeatures, class_weights, fit_levels, standard_scale
+from dropsignal.plans.scoring import save_preparation
 from dropsignal.plans.snapshot import snapshot_features
 from dropsignal.sources.tables import read_tables
 from dropsignal.workers import ship_package, spread
@@ -88,6 +89,7 @@ def train_forest(
     feats = ForestFeatures(levels)
     train_wide = feats.wide(snapshot).where(F.col("code_presentation").contains("2013"))
     stats = standard_scale(train_wide, feats.names)
+    save_preparation(spark, f"{run_dir}/preparation", levels, stats)
     weights = {int(r["is_at_risk"]): float(r["weight"]) for r in class_weights(train_wide).collect()}
     if not weights:
         raise ValueError("the training cohort has no labelled rows")
@@ -135,16 +137,16 @@ def train_forest(
     return ForestRun(run_dir, feats.names, levels, stats, weights, model, model_path, scaled, spark.read.parquet(pred_path))
 
 
-def run_forest(spark: SparkSession, data_dir: str, **kw) -> ForestRun:
+def run_forest(spark: SparkSession, data_dir: str, day: int = SNAPSHOT_DAY, **kw) -> ForestRun:
     """Read the four inputs with explicit schemas, build and write the snapshot
-    features once, and train from the written table.
+    features as of ``day`` once, and train from the written table.
 
     Fitting the levels, the scaler, the class weights and the scaled rows each
     read the features; reading the written table keeps the click log to one scan.
     """
     ensure_checkpoint_dir(spark)
     t = read_tables(spark, data_dir)
-    snap = snapshot_features(t["student_info"], t["student_vle"], t["assessments"], t["student_assessment"])
+    snap = snapshot_features(t["student_info"], t["student_vle"], t["assessments"], t["student_assessment"], day)
     run_dir = kw.pop("run_dir", None) or new_run_dir(spark, "forest")
     path = f"{run_dir}/snapshot_features"
     snap.write.parquet(path)
@@ -161,6 +163,22 @@ def forest_report(run: ForestRun) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def early_warning_curve(spark: SparkSession, data_dir: str, days: tuple[int, ...] = (0, 30, 60, 90, 120)) -> DataFrame:
+    """Test quality of a forest trained on what is known by each of ``days``.
+
+    One row per day with the five metrics and the rows of both cohorts. Each day is a run
+    of its own, with its test predictions saved.
+    """
+    names = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    rows = []
+    for day in days:
+        run = run_forest(spark, data_dir, day)
+        counts = {r["cohort"]: r["count"] for r in run.scaled.groupBy("cohort").count().collect()}
+        metrics = {r["metric"]: r["value"] for r in evaluation.metric_table(run.predictions).collect()}
+        rows.append((day, counts.get("train", 0), counts.get("test", 0), *[metrics[n] for n in names]))
+    return spark.createDataFrame(rows, "snapshot_day int, train_rows long, test_rows long," + ",".join(f"{n} double" for n in names))
+
+
 def forest_confusion_matrix(run: ForestRun) -> DataFrame:
     return evaluation.confusion_matrix(run.predictions)
 

@@ -180,14 +180,18 @@ def packed_sequences(
     Columns: key, ``clicks`` (bigint array), ``scores`` (double array), label and the
     static columns. Both arrays always have day + 1 elements, ordered by day.
     """
-    rows = unique_labelled_rows(student_info)
     maps = channel_maps(student_vle, student_assessment, assessments, day)
+    return with_sequences(unique_labelled_rows(student_info), maps, day).select(
+        *ENROLMENT_KEY, "clicks", "scores", "is_at_risk", *STATIC_COLUMNS
+    )
+
+
+def with_sequences(rows: DataFrame, maps: DataFrame, day: int) -> DataFrame:
+    """``rows`` with the dense ``clicks`` and ``scores`` arrays of their enrolment key."""
     return rows.join(maps, ENROLMENT_KEY, "left").select(
-        *ENROLMENT_KEY,
+        *[rows[c] if c not in ENROLMENT_KEY else F.col(c) for c in rows.columns],
         _dense("click_map", day, 0, "bigint").alias("clicks"),
         _dense("score_map", day, 0.0, "double").alias("scores"),
-        "is_at_risk",
-        *STATIC_COLUMNS,
     )
 
 

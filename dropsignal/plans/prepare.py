@@ -27,7 +27,6 @@ from dropsignal.operators.encoding import (
 )
 
 NUMERIC_FEATURES = ["num_of_prev_attempts", "studied_credits", *EARLY_AGGREGATES]
-SEQUENCE_STATIC_NUMERIC = ["num_of_prev_attempts", "studied_credits"]
 
 
 def split_rows(df: DataFrame, split: str) -> DataFrame:
@@ -131,6 +130,15 @@ def one_hot(student_info: DataFrame, levels: OneHotLevels | None = None) -> Data
     return one_hot_long(labelled, lv, ENROLMENT_KEY)
 
 
+# Numeric inputs of the sequence model's static branch; its one-hot indicators follow them.
+STATIC_NUMERIC = ["num_of_prev_attempts", "studied_credits"]
+
+
+def static_features(levels: OneHotLevels) -> F.Column:
+    """The sequence model's unscaled static features, as one array."""
+    return F.array(*[F.col(c).cast("double") for c in STATIC_NUMERIC], *levels.expressions())
+
+
 @dataclass(frozen=True)
 class ForestFeatures:
     """The forest's feature space: numeric columns then one-hot indicators.

@@ -23,6 +23,7 @@ from dropsignal.keys import CHANNELS, ENROLMENT_KEY, SNAPSHOT_DAY
 from dropsignal.operators import evaluation
 from dropsignal.operators.encoding import fit_array_scaler, scale_array_column
 from dropsignal.plans import panel, prepare
+from dropsignal.plans.scoring import save_preparation
 from dropsignal.sources.tables import read_tables
 from dropsignal.workers import ship_package, spread
 from dropsignal.workspace import ensure_checkpoint_dir, new_run_dir
@@ -32,7 +33,6 @@ BATCH = 64
 SEED = 42
 # Enrolments used for the fit; more add little to a model with a few thousand weights.
 MAX_TRAINING_ROWS = 50_000
-STATIC_NUMERIC = ["num_of_prev_attempts", "studied_credits"]
 
 _TENSOR_COLS = [*ENROLMENT_KEY, "cohort", "is_at_risk", "clicks", "scores", "static"]
 
@@ -63,30 +63,31 @@ def build_tensors(
     student_vle: DataFrame,
     student_assessment: DataFrame,
     assessments: DataFrame,
-    sequences_path: str | None = None,
+    run_dir: str | None = None,
 ):
     """Scaled model inputs of both cohorts and the static feature names.
 
     Sequences come from uniquely labelled enrolments with known studied credits;
     channels are standardised with statistics pooled over all training days,
     static features (attempts, credits, one-hot categories) with training means
-    and population deviations.
+    and population deviations. With ``run_dir``, the sequences and all that scoring needs
+    to prepare others alike are saved there.
     """
     packed = panel.packed_sequences(student_info, student_vle, student_assessment, assessments)
     seqs = prepare.sequence_cohorts(packed)
-    if sequences_path:
+    if run_dir:
         # Both scalers and the tensors read the sequences: write them once so the
         # click log is scanned once.
-        seqs.write.parquet(sequences_path)
-        seqs = seqs.sparkSession.read.parquet(sequences_path)
+        seqs.write.parquet(f"{run_dir}/sequences")
+        seqs = seqs.sparkSession.read.parquet(f"{run_dir}/sequences")
     levels = prepare.fit_levels(student_info)
-    static_names = [*STATIC_NUMERIC, *levels.names]
-    with_raw = seqs.withColumn(
-        "static_raw", F.array(*[F.col(c).cast("double") for c in STATIC_NUMERIC], *levels.expressions())
-    )
+    static_names = [*prepare.STATIC_NUMERIC, *levels.names]
+    with_raw = seqs.withColumn("static_raw", prepare.static_features(levels))
     train = with_raw.where(F.col("cohort") == "train")
     chan = prepare.fit_channel_scaler(train, SNAPSHOT_DAY + 1)
     stat = fit_array_scaler(train, "static_raw", static_names)
+    if run_dir:
+        save_preparation(seqs.sparkSession, f"{run_dir}/preparation", levels, stat, chan)
     tensors = with_raw.select(
         *ENROLMENT_KEY,
         "cohort",
@@ -265,7 +266,7 @@ def run_sequence_model(spark: SparkSession, data_dir: str, **kw) -> SequenceRun:
     t = read_tables(spark, data_dir)
     run_dir = new_run_dir(spark, "sequence_model")
     tensors, static_names = build_tensors(
-        t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"], f"{run_dir}/sequences"
+        t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"], run_dir
     )
     path = f"{run_dir}/tensors"
     tensors.write.parquet(path)
