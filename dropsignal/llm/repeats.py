@@ -144,7 +144,7 @@ def _repeated_grams(texts: DataFrame) -> np.ndarray:
     @F.arrow_udf("array<long>")
     def grams(column: pa.Array) -> pa.Array:
         # A stretch that loops counts twice.
-        found = [np.concatenate([gram, gram[loops]]) for gram, _, _, loops in map(stretches, column.to_pylist())]
+        found = [np.concatenate([gram, gram[loops]]) for gram, _, _, loops in (stretches(t.as_py()) for t in column)]
         offsets = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
 
@@ -167,7 +167,8 @@ def _candidates(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<struct<gram:long,start:long,piece:binary,loops:boolean>>")
     def pieces(column: pa.Array) -> pa.Array:
         offsets, grams, begins, found, again = [0], [], [], [], []
-        for text in column.to_pylist():
+        for value in column:  # one text at a time: a batch of them can be large
+            text = value.as_py()
             gram, start, end, loops = stretches(text)
             low = gram & ((1 << FILTER_BITS) - 1)
             kept = np.flatnonzero(shared.value[low >> 3] >> (low & 7).astype(np.uint8) & 1)
