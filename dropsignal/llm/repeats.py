@@ -28,6 +28,8 @@ WINDOW, GRAM = 100, 32
 FILTER_BITS = 27
 _BITMAP = 32_768  # bits of one of Spark's bitmaps
 SHARD_BYTES, BATCH_BYTES = 64 << 10, 256 << 10
+# A gram with more different strings than this is not resolved in one task.
+MAX_STRINGS = 1_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -212,6 +214,26 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield run(rows)
 
 
+def _crowded_places(strings: DataFrame) -> DataFrame:
+    """First places, window by window, for strings whose gram has very many of them.
+
+    The edges of a passage that countless documents share look like this: one gram, and
+    different text beside it each time. Windows are grouped by their own hash, so no task
+    has to hold a gram's strings together.
+    """
+    at = F.explode(F.sequence(F.lit(1), F.octet_length("piece") - F.lit(WINDOW - 1)))
+    windows = strings.select("*", at.alias("at")).select(
+        "gram", "print", "repeats", (F.col("at") - 1).cast("long").alias("from"), "doc_id", (F.col("start") + F.col("at") - 1).alias("place"),
+        F.xxhash64(F.substring("piece", F.col("at"), F.lit(WINDOW))).alias("window"))
+    firsts = stored(
+        windows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"), ((F.count("*") > 1) | F.bool_or("repeats")).alias("again"))
+        .where("again").select("window", "first"),
+        "repeats",
+    )
+    return windows.join(firsts, "window").select(
+        "gram", "print", "from", (F.col("from") + 1).alias("upto"), F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_start"))
+
+
 def _cut(text: Column, spans: Column) -> Column:
     """Bytes and runs removed from a text, and the digest of what is left."""
 
@@ -236,11 +258,12 @@ def _cut(text: Column, spans: Column) -> Column:
     return run(text, spans)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, max_strings: int = MAX_STRINGS) -> DataFrame:
     """``doc_id``, ``from`` and ``upto`` of byte ranges that occur earlier. They may overlap.
 
     ``docs`` has ``doc_id`` and ``text`` (binary). Of equal texts only the one with the
-    smallest id is searched; the others are repeated as a whole.
+    smallest id is searched; the others are repeated as a whole. ``max_strings`` bounds what one task resolves by suffix
+    order; it never changes the result.
     """
     ship_package(docs.sparkSession)
     long = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW)).select("doc_id", "text", F.sha2("text", 256).alias("digest"))
@@ -252,12 +275,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     texts = long.join(copies, "doc_id", "left_anti").select("doc_id", "text")
     found = stored(_candidates(texts, _repeated_grams(texts)), "repeats")
-    strings = found.groupBy("gram", "print").agg(
-        F.any_value("piece").alias("piece"), F.min(F.struct("doc_id", "start")).alias("first"), 
-        ((F.count("*") > 1) | F.any_value("loops")).alias("repeats"))
+    strings = stored(
+        found.groupBy("gram", "print")
+        .agg(F.any_value("piece").alias("piece"), F.min(F.struct("doc_id", "start")).alias("first"),
+             ((F.count("*") > 1) | F.any_value("loops")).alias("repeats"))
+        .select("gram", "print", "piece", "first.doc_id", "first.start", "repeats"),
+        "repeats",
+    )
+    crowded = stored(strings.groupBy("gram").count().where(F.col("count") > max_strings).select("gram"), "repeats")
     runs = stored(
-        strings.select("gram", "print", "piece", "first.doc_id", "first.start", "repeats").repartition("gram").sortWithinPartitions("gram")
-        .mapInArrow(_resolve, "gram long, print long, from long, upto long, first_doc long, first_start long"),
+        strings.join(crowded, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
+        .mapInArrow(_resolve, "gram long, print long, from long, upto long, first_doc long, first_start long")
+        .unionAll(_crowded_places(strings.join(crowded, "gram", "left_semi"))),
         "repeats",
     )
     own = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") + F.col("from") == F.col("first_start"))
@@ -265,7 +294,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.unionAll(later.select("doc_id", F.col("start") + F.col("from"), F.col("start") + F.col("upto") + F.lit(WINDOW - 1)))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, max_strings: int = MAX_STRINGS) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): its bytes, how many of them are removed
     and in how many runs, and the SHA-256 of the rest.
 
@@ -273,7 +302,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed from it, nor because of it. Rows that repeat an id are one document.
     """
     rows = docs.select("doc_id", F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("text"))
-    spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_set(F.struct("from", "upto")).alias("spans"))
+    spans = repeated_spans(rows, max_strings).groupBy("doc_id").agg(F.collect_set(F.struct("from", "upto")).alias("spans"))
     return (
         rows.join(stored(spans, "repeats"), "doc_id", "left")
         .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut(F.col("text"), F.col("spans")).alias("cut"))

@@ -52,7 +52,8 @@ def test_close_pairs_of_dense_fingerprints(spark):
     assert {tuple(x) for x in got.collect()} == slow
 
 
-def test_repeats_are_cut_to_the_byte(spark):
+@pytest.mark.parametrize("max_strings", [repeats.MAX_STRINGS, 2, 0])
+def test_repeats_are_cut_to_the_byte(spark, max_strings):
     r = random.Random(2)
 
     def some(n):
@@ -62,7 +63,7 @@ def test_repeats_are_cut_to_the_byte(spark):
     texts = [some(300) + p + some(50), p, some(20) + p[30:200] + some(10), "a" * 500, "b" + "a" * 300 + "c", q + q + some(3) + q,
              "", None, "x" * 99, "x" * 100, "x" * 101, p + q, some(90) + q[20:] + some(20), p, q[:100], "é" * 80 + p[:120], "ab" * 400]
     ids = [i * 7 % len(texts) for i in range(len(texts))]
-    got = {x[0]: tuple(x[1:]) for x in repeats.remove_repeats(frame(spark, texts, ids)).collect()}
+    got = {x[0]: tuple(x[1:]) for x in repeats.remove_repeats(frame(spark, texts, ids), max_strings).collect()}
     seen = set()
     for i, text in sorted(zip(ids, texts, strict=True), key=lambda x: x[0]):
         data = (text or "").encode()
