@@ -308,6 +308,13 @@ def early_warning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.early_warning_curve(spark, data_dir)
 
 
+def term_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test quality of the forest for each term, trained on all terms before it."""
+    from dropsignal.plans import forest
+
+    return forest.term_backtest(spark, data_dir)
+
+
 def score_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, then score with what was saved every enrolment outside
     the training cohort, finished or in progress."""
@@ -330,6 +337,17 @@ def registration_withdrawal_check(spark: SparkSession, data_dir: str) -> DataFra
     return monitoring.registration_withdrawal_check(si, reg, SNAPSHOT_DAY)
 
 
+def cohort_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the cohorts' distributions of every forest feature."""
+    from dropsignal.plans import monitoring
+
+    si, snap = _snapshot_and_info(spark, data_dir)
+    feats = prepare.ForestFeatures(prepare.fit_levels(si))
+    path = f"{new_run_dir(spark, 'cohort_drift')}/value_counts"
+    monitoring.feature_value_counts(snap, feats).write.parquet(path)
+    return monitoring.cohort_drift(spark.read.parquet(path), feats.names)
+
+
 def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reliability table of the forest's test-cohort probabilities in ten bins."""
     from dropsignal.plans import forest, monitoring

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -66,9 +66,9 @@ class ForestRun:
         return self.scaled.where(F.col("cohort") == "test")
 
 
-def scaled_rows(snapshot: DataFrame, feats: ForestFeatures, stats: ScalerStats) -> DataFrame:
+def scaled_rows(snapshot: DataFrame, feats: ForestFeatures, stats: ScalerStats, split: Column | None = None) -> DataFrame:
     """Rows of both cohorts with their standardised feature array ``x``."""
-    wide = feats.wide(snapshot.withColumn("cohort", cohort()), ["cohort"]).where(F.col("cohort").isNotNull())
+    wide = feats.wide(snapshot.withColumn("cohort", cohort() if split is None else split), ["cohort"]).where(F.col("cohort").isNotNull())
     return wide.select(*ENROLMENT_KEY, "cohort", "is_at_risk", scale_array_column("raw", stats).alias("x"))
 
 
@@ -80,14 +80,19 @@ def train_forest(
     num_trees: int = NUM_TREES,
     seed: int = SEED,
     max_depth: int = MAX_DEPTH,
+    split: Column | None = None,
 ) -> ForestRun:
     """Fit levels, scaler and class weights on the training cohort, train the forest,
-    save it, and score the test cohort. Returns the run with written tables."""
+    save it, and score the test cohort. Returns the run with written tables.
+
+    ``split`` says which rows are 'train' and which 'test'; rows where it is null are left
+    out. By default it is the cohort of the presentation's year.
+    """
     ensure_checkpoint_dir(spark)
     run_dir = run_dir or new_run_dir(spark, "forest")
     levels = fit_levels(student_info)
     feats = ForestFeatures(levels)
-    train_wide = feats.wide(snapshot).where(F.col("code_presentation").contains("2013"))
+    train_wide = feats.wide(snapshot.where((cohort() if split is None else split) == "train"))
     stats = standard_scale(train_wide, feats.names)
     save_preparation(spark, f"{run_dir}/preparation", levels, stats)
     weights = {int(r["is_at_risk"]): float(r["weight"]) for r in class_weights(train_wide).collect()}
@@ -97,7 +102,7 @@ def train_forest(
     # The scaled rows are written once and read back: the fit makes many passes and
     # a lost executor then recomputes from this table, not from the raw click log.
     scaled_path = f"{run_dir}/scaled_rows"
-    scaled_rows(snapshot, feats, stats).write.parquet(scaled_path)
+    scaled_rows(snapshot, feats, stats, split).write.parquet(scaled_path)
     scaled = spark.read.parquet(scaled_path)
 
     weight = F.lit(0.0)
@@ -179,6 +184,49 @@ def early_warning_curve(spark: SparkSession, data_dir: str, days: tuple[int, ...
     return spark.createDataFrame(rows, "snapshot_day int, train_rows long, test_rows long," + ",".join(f"{n} double" for n in names))
 
 
+def term_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every term but the first: a forest trained on all earlier terms, tested on it.
+
+    A term is a presentation code; terms follow one another in text order. One row per
+    tested term with the rows of both sides, the share of at-risk test rows and five
+    metrics. The ROC area is null if the test rows hold one label only. If the training
+    rows do, no forest is grown and that label is everyone's probability. The test
+    predictions of each term are saved under the run's folder.
+    """
+    ensure_checkpoint_dir(spark)
+    t = read_tables(spark, data_dir)
+    run_dir = new_run_dir(spark, "term_backtest")
+    snapshot_features(t["student_info"], t["student_vle"], t["assessments"], t["student_assessment"], SNAPSHOT_DAY).write.parquet(
+        f"{run_dir}/snapshot_features"
+    )
+    snap = spark.read.parquet(f"{run_dir}/snapshot_features")
+    # One row per term and label: the number of terms does not grow with the enrolments.
+    counts: dict[str, dict[int, int]] = {}
+    for r in snap.groupBy("code_presentation", "is_at_risk").count().collect():
+        counts.setdefault(r["code_presentation"], {})[int(r["is_at_risk"])] = r["count"]
+    terms = sorted(counts)
+    names = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    rows = []
+    for i, term in enumerate(terms[1:], 1):
+        earlier = {label for past in terms[:i] for label in counts[past]}
+        side = F.when(F.col("code_presentation") < term, "train").when(F.col("code_presentation") == term, "test")
+        if len(earlier) == 1:
+            path = f"{run_dir}/term-{i}/test_predictions"
+            snap.where(side == "test").select(*ENROLMENT_KEY, "is_at_risk", F.lit(float(*earlier)).alias("p")).withColumn(
+                "predicted", predicted_class("p")
+            ).write.parquet(path)
+            predictions = spark.read.parquet(path)
+        else:
+            predictions = train_forest(spark, t["student_info"], snap, run_dir=f"{run_dir}/term-{i}", split=side).predictions
+        metrics = {r["metric"]: r["value"] for r in evaluation.metric_table(predictions).collect()}
+        tested = sum(counts[term].values())
+        trained = sum(n for past in terms[:i] for n in counts[past].values())
+        rows.append((term, trained, tested, counts[term].get(1, 0) / tested, *[metrics[n] for n in names]))
+    return spark.createDataFrame(
+        rows, "code_presentation string, train_rows long, test_rows long, at_risk_share double," + ",".join(f"{n} double" for n in names)
+    )
+
+
 def forest_confusion_matrix(run: ForestRun) -> DataFrame:
     return evaluation.confusion_matrix(run.predictions)
 
