@@ -27,7 +27,8 @@ WINDOW, GRAM = 100, 32
 # fewer single grams through; they cost work but never change the result.
 FILTER_BITS = 27
 _BITMAP = 32_768  # bits of one of Spark's bitmaps
-SHARD_BYTES, BATCH_BYTES = 64 << 10, 256 << 10
+# Small enough for the arrays of a merge to stay in a core's cache.
+SHARD_BYTES, BATCH_BYTES = 16 << 10, 64 << 10
 # A gram with more different strings than this is not resolved in one task.
 MAX_STRINGS = 1_000
 
