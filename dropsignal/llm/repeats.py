@@ -28,7 +28,9 @@ WINDOW, GRAM = 100, 32
 FILTER_BITS = 27
 _BITMAP = 32_768  # bits of one of Spark's bitmaps
 # Small enough for the arrays of a merge to stay in a core's cache.
-SHARD_BYTES, BATCH_BYTES = 16 << 10, 64 << 10
+SHARD_BYTES, BATCH_BYTES = 8 << 10, 16 << 10
+# Symbols that the merge refines by in one round: a power of two that divides WINDOW.
+ROUND = 4
 # A gram with more different strings than this is not resolved in one task.
 MAX_STRINGS = 1_000
 
@@ -65,23 +67,32 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return least[starts].view(np.int64), starts, np.append(starts[1:], len(least)), np.logical_or.reduceat(again, starts)
 
 
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, and each key's place among the distinct ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
+    return order, rank
+
+
 def _transform(shard: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Suffix order of a shard's strings, their Burrows-Wheeler transform, and for each row
     the row of the suffix that starts one symbol before. Strings are cyclic."""
     ends = np.cumsum(lengths)
-    begins, at = np.repeat(ends - lengths, lengths), np.arange(len(shard))
-    size, inner = np.repeat(lengths, lengths), at - begins
-    rank, step = shard.astype(np.int64), 1
-    while True:
-        key = rank * (len(shard) + 300) + rank[begins + (inner + step) % size]
-        order = np.argsort(key, kind="stable")
-        new = np.cumsum(np.concatenate([[0], np.diff(key[order]) != 0]))
-        rank = np.empty_like(rank)
-        rank[order] = new
-        step *= 2
-        if step >= WINDOW or new[-1] == len(shard) - 1:
-            break
-    before = begins + (inner - 1) % size
+    at, begins = np.arange(len(shard)), ends - lengths
+    after, before = at + 1, at - 1
+    after[ends - 1], before[begins] = begins, ends - 1
+    # Seven symbols of nine bits fit one number; from there on, the width doubles.
+    keys, later, width = shard.astype(np.int64), at, 7
+    for _ in range(width - 1):
+        later = after[later]
+        keys = keys << 9 | shard[later]
+    after = after[later]
+    order, rank = _ranks(keys)
+    while width < WINDOW and rank[order[-1]] < len(shard) - 1:
+        order, rank = _ranks(rank * len(shard) + rank[after])
+        after, width = after[after], 2 * width
     row = np.empty_like(order)
     row[order] = at
     return order, shard[before[order]], row[before[order]]
@@ -106,15 +117,22 @@ def window_groups(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
         previous.append(back + start)
         start += len(text)
     suffixes, symbols, previous = map(np.concatenate, (suffixes, symbols, previous))
+    # A round goes back ROUND symbols at once: they are coded as one, in the same order.
+    for _ in range(ROUND.bit_length() - 1):
+        symbols = _ranks(symbols[previous].astype(np.int64) * (start + 300) + symbols)[1]
+        previous = previous[previous]
+    symbols = symbols.astype(np.min_scalar_type(symbols.max()))  # short ones sort by radix
     # Rows of all shards, one shard after the other; after n rounds they are in the order
-    # of their first n symbols, and a block holds the rows that agree in all of them.
-    rows, block = np.arange(start), np.zeros(start, np.int64)
-    for _ in range(WINDOW):
-        symbol = symbols[rows]
+    # of their first n * ROUND symbols, and a block holds the rows that agree in all of them.
+    rows, block = np.arange(start), np.zeros(start, np.int32)
+    for _ in range(WINDOW // ROUND):
+        symbol = symbols.take(rows)
         order = np.argsort(symbol, kind="stable")
-        block, symbol = block[order], symbol[order]
-        rows = previous[rows[order]]
-        block = np.cumsum(np.concatenate([[0], (block[1:] != block[:-1]) | (symbol[1:] != symbol[:-1])]))
+        block, symbol, rows = block.take(order), symbol.take(order), previous.take(rows.take(order))
+        changes = np.zeros(start, bool)
+        np.not_equal(block[1:], block[:-1], out=changes[1:])
+        changes[1:] |= symbol[1:] != symbol[:-1]
+        block = np.cumsum(changes, dtype=np.int32)
     lengths = np.array([len(s) + 1 for s in strings])
     group = np.empty(start, np.int64)
     group[suffixes[rows]] = block
