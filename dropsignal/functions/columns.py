@@ -45,10 +45,10 @@ def integer_text(text: str | Column, to: str = "bigint") -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(to))
 
 
-def cohort(code_presentation: str | Column = "code_presentation") -> Column:
+def cohort(code_presentation: str | Column = "code_presentation", train_year: str = TRAIN_YEAR, test_year: str = TEST_YEAR) -> Column:
     """'train' for presentations of the training year, 'test' for the test year, else null."""
     c = _col(code_presentation)
-    return F.when(c.contains(TRAIN_YEAR), F.lit("train")).when(c.contains(TEST_YEAR), F.lit("test"))
+    return F.when(c.contains(train_year), F.lit("train")).when(c.contains(test_year), F.lit("test"))
 
 
 def predicted_class(p: str | Column = "p", threshold: float = 0.5) -> Column:

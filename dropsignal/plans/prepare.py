@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsignal.functions.columns import cohort
@@ -199,9 +199,12 @@ def scaled_feature_rows(snapshot: DataFrame, levels: OneHotLevels) -> DataFrame:
     )
 
 
-def sequence_cohorts(packed: DataFrame) -> DataFrame:
-    """Packed sequences of the two cohorts with studied credits known, tagged by cohort."""
-    return packed.where(F.col("studied_credits").isNotNull()).withColumn("cohort", cohort()).where(F.col("cohort").isNotNull())
+def sequence_cohorts(packed: DataFrame, split: Column | None = None) -> DataFrame:
+    """Packed sequences of the two cohorts with studied credits known, tagged by cohort.
+
+    ``split`` says which rows are 'train' and which 'test', by default by presentation year."""
+    tagged = packed.where(F.col("studied_credits").isNotNull()).withColumn("cohort", cohort() if split is None else split)
+    return tagged.where(F.col("cohort").isNotNull())
 
 
 def fit_channel_scaler(train_sequences: DataFrame, day_count: int) -> ScalerStats:

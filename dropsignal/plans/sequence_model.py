@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -64,6 +64,7 @@ def build_tensors(
     student_assessment: DataFrame,
     assessments: DataFrame,
     run_dir: str | None = None,
+    split: Column | None = None,
 ):
     """Scaled model inputs of both cohorts and the static feature names.
 
@@ -71,10 +72,11 @@ def build_tensors(
     channels are standardised with statistics pooled over all training days,
     static features (attempts, credits, one-hot categories) with training means
     and population deviations. With ``run_dir``, the sequences and all that scoring needs
-    to prepare others alike are saved there.
+    to prepare others alike are saved there. ``split`` says which rows are 'train' and which
+    'test', by default by the presentation's year.
     """
     packed = panel.packed_sequences(student_info, student_vle, student_assessment, assessments)
-    seqs = prepare.sequence_cohorts(packed)
+    seqs = prepare.sequence_cohorts(packed, split)
     if run_dir:
         # Both scalers and the tensors read the sequences: write them once so the
         # click log is scanned once.
@@ -260,13 +262,15 @@ def save_weights(spark: SparkSession, run: SequenceRun, path: str) -> None:
     spark.createDataFrame(rows, "name string, shape array<int>, values array<double>").coalesce(1).write.parquet(path)
 
 
-def run_sequence_model(spark: SparkSession, data_dir: str, **kw) -> SequenceRun:
-    """Read inputs with explicit schemas, build scaled tensors (written), train."""
+def run_sequence_model(spark: SparkSession, data_dir: str, split: Column | None = None, **kw) -> SequenceRun:
+    """Read inputs with explicit schemas, build scaled tensors (written), train.
+
+    ``split`` chooses the cohorts, as in :func:`build_tensors`."""
     ensure_checkpoint_dir(spark)
     t = read_tables(spark, data_dir)
     run_dir = new_run_dir(spark, "sequence_model")
     tensors, static_names = build_tensors(
-        t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"], run_dir
+        t["student_info"], t["student_vle"], t["student_assessment"], t["assessments"], run_dir, split
     )
     path = f"{run_dir}/tensors"
     tensors.write.parquet(path)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropsignal import jobs
+from dropsignal.functions.columns import cohort
 from dropsignal.keys import ENROLMENT_KEY
-from dropsignal.plans import forest, panel
+from dropsignal.plans import forest, panel, prepare
 from dropsignal.sources.tables import read_tables
 
 
@@ -100,3 +101,12 @@ def test_sequence_flow_laws(spark, odd):
     assert joined.select(F.max(F.abs(F.col("s") + F.col("b") - F.col("p")))).collect()[0][0] < 1e-4
     by_day = sm.importance_by_day(attr)
     assert by_day.count() == 182
+
+
+def test_other_cohorts_can_be_chosen(spark):
+    # Made-up enrolments; the last has no studied credits.
+    rows = spark.createDataFrame([("2013J", 60), ("2014B", 60), ("2014J", 60), ("2014J", None)], "code_presentation string, studied_credits int")
+    by_year = {(r.code_presentation, r.cohort) for r in prepare.sequence_cohorts(rows).collect()}
+    assert by_year == {("2013J", "train"), ("2014B", "test"), ("2014J", "test")}
+    by_term = prepare.sequence_cohorts(rows, cohort(train_year="2014B", test_year="2014J")).collect()
+    assert sorted((r.code_presentation, r.cohort) for r in by_term) == [("2014B", "train"), ("2014J", "test")]
