@@ -74,7 +74,8 @@ class ItemIndex:
         # 0 stands for every word that is in no item.
         self.number = {w: n for n, w in enumerate(vocabulary, 1)}
         self.items = [(i, np.array([self.number[w] for w in words], dtype=np.int32)) for i, words in texts]
-        self.edits = [int((1 - similarity) * len(x)) for _, x in self.items]
+        # 1 - 0.8 is slightly under 0.2 in floating point; the small addend makes up for it.
+        self.edits = [int((1 - similarity) * len(x) + 1e-9) for _, x in self.items]
         self.longest = max((len(x) + e for (_, x), e in zip(self.items, self.edits, strict=True)), default=0)
         # Items of similar length share windows as long as the shortest of them.
         self.classes: list[tuple[int, list[int]]] = []

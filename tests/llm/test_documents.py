@@ -104,6 +104,19 @@ def test_edit_distance_and_edited_items(spark):
     assert len({x.doc_id for x in found}) >= 28
 
 
+def test_items_with_exactly_a_fifth_edited():
+    r = random.Random(8)
+    items = [[b"w%d" % r.randrange(2000) for _ in range(size)] for size in (10, 20, 25) for _ in range(20)]
+    edited = []
+    for item in items:
+        changed = set(r.sample(range(len(item)), len(item) // 5))
+        edited.append(b" ".join(b"changed" if at in changed else word for at, word in enumerate(item)))
+    found = list(decontaminate.ItemIndex([(i, b" ".join(item)) for i, item in enumerate(items)]).search(edited))
+    for size, start in ((10, 0), (20, 20), (25, 40)):
+        hits = [i for i in range(start, start + 20) if any(m[0] == i and m[3] == size // 5 for m in found[i])]
+        assert len(hits) >= 17
+
+
 def test_quality_measures(spark):
     text = "a b c d e f a b c d e x\n\nsame line\nsame line\n # $|é\x1cz"
     judged = quality.judge(text.encode(), None)
