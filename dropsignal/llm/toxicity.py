@@ -7,6 +7,7 @@ document's. The labels of documents train the sentence model.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from dropsignal.llm.tables import stored
 from dropsignal.workers import ship_package
 
-# Labelled documents used for fitting, chosen by a hash of their id.
+# Labelled documents used for fitting, chosen by label and a hash of their id.
 MAX_LABELLED = 20_000
 # Words that the model can know, those with the strongest evidence first.
 MAX_WORDS = 2_000
-# A word is considered if it is in so many different sentences of toxic documents...
-MIN_SENTENCES = 12
-# ...and these are so many times more frequent there than in other documents.
+# A word is considered if it is in so many times more of the different sentences of toxic
+# documents than of others, and chance alone would hardly give any word such a difference.
 MIN_LIFT = 4.0
 
 _SENTENCE_END = re.compile(r"[.!?\n]+")
@@ -61,13 +61,16 @@ class ToxicityModel:
         return 1 - clean
 
 
-def _fit(bags: list[list[list[int]]], labels: np.ndarray, words: list[str], rounds: int = 400) -> ToxicityModel:
-    """Gradient descent on the noisy-or likelihood of the document labels."""
+def _fit(
+    bags: list[list[list[int]]], labels: np.ndarray, counts: np.ndarray, words: list[str], rounds: int = 400
+) -> ToxicityModel:
+    """Gradient descent on the noisy-or likelihood of the document labels. Each document
+    stands for ``counts`` documents."""
     doc_of = np.array([d for d, bag in enumerate(bags) for _ in bag], dtype=np.int64)
     sentences = [s for bag in bags for s in bag]
     sentence_of = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
     word_of = np.array([w for s in sentences for w in s], dtype=np.int64)
-    n = len(labels)
+    n, total = len(labels), counts.sum()
     params = np.concatenate([np.zeros(len(words)), [-1.0, -3.0]])  # weights, bias, leak's logit
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, rounds + 1):
@@ -77,12 +80,12 @@ def _fit(bags: list[list[list[int]]], labels: np.ndarray, words: list[str], roun
         log_clean = np.log1p(-leak) + np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-9)), n)
         toxic = np.maximum(-np.expm1(log_clean), 1e-9)
         # d(-log likelihood)/d(log_clean): 1 - y / P(toxic), its sign turned.
-        outer = labels / toxic - 1
+        outer = (labels / toxic - 1) * counts
         at_sentence = -outer[doc_of] * p
         gradient = np.concatenate([
             np.bincount(word_of, at_sentence[sentence_of], len(words)) + 0.1 * weights,
             [at_sentence.sum() + 0.1 * bias, -(outer * leak).sum()],
-        ]) / n
+        ]) / total
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         params -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -97,36 +100,74 @@ def _sentences(text: Column) -> Column:
                     lambda s: F.size(s) > 0)
 
 
+def _shares(clean: int, toxic: int, most: int) -> tuple[int, int]:
+    """How many clean and toxic documents to use, ``most`` together: half of each, and more
+    of one where the other has fewer."""
+    used = min(toxic, max(most // 2, most - clean))
+    return min(clean, most - used), used
+
+
+def _evidence(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+    """Log-likelihood ratio (G squared) of a word's counts in toxic and clean sentences
+    against equal rates in both. It also holds for small counts."""
+    share = (toxic + clean) / F.lit(float(all_toxic + all_clean))
+
+    def part(seen: Column, total: int, rate: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (rate * F.lit(float(total))))).otherwise(0.0)
+
+    return 2 * (
+        part(toxic, all_toxic, share) + part(F.lit(all_toxic) - toxic, all_toxic, 1 - share)
+        + part(clean, all_clean, share) + part(F.lit(all_clean) - clean, all_clean, 1 - share)
+    )
+
+
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit a model from ``labels`` (``doc_id``, ``toxic``) and the texts of ``docs``.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their ids;
-    rows with a null id or label are not. A document with several labels is toxic if any
+    rows with a null id or label are not. Toxic ones have up to half of the places, and more
+    if there are too few others, so rare toxic examples are all used; the fit weights both
+    kinds back to their true numbers. A document with several labels is toxic if any
     says so. Words are counted by different sentences, so copies of one document do not
     make its words look telling. Without toxic examples the model knows no words and
     scores every document alike.
     """
     spark = docs.sparkSession
-    chosen = (
+    marked = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
+    sizes = {x.toxic: x.n for x in marked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    places = _shares(clean, toxic, max_labelled)
+
+    def some(label: int) -> DataFrame:
+        return marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(places[label])
+
+    chosen = some(0).unionAll(some(1))
     # At most max_labelled ids are broadcast.
     sample = stored(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .select("toxic", _sentences(F.coalesce("text", F.lit(""))).alias("sentences")),
+        .select("doc_id", "toxic", _sentences(F.coalesce("text", F.lit(""))).alias("sentences")),
         "toxicity",
     )
-    each = sample.select("toxic", F.explode("sentences").alias("s")).groupBy("s").agg(F.max("toxic").alias("toxic"))
+    # A sentence belongs to the first toxic document that has it, so copies count as one.
+    home = F.min(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("home")
+    each = sample.select("doc_id", "toxic", F.explode("sentences").alias("s")).groupBy("s").agg(F.max("toxic").alias("toxic"), home)
     total = each.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    lift = (F.col("toxic") / F.lit(max(total.toxic, 1))) / (
-        (F.col("n") - F.col("toxic") + 1) / F.lit(max(total.n - total.toxic, 1)))
+    seen = stored(
+        each.select("toxic", "home", F.explode("s").alias("word")).groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"),
+             F.min("home").alias("first"), F.max("home").alias("last")),
+        "toxicity",
+    )
+    lift = (F.col("toxic") / F.lit(max(total.toxic, 1))) / ((F.col("clean") + 1) / F.lit(max(total.n - total.toxic, 1)))
+    evidence = _evidence(F.col("toxic"), F.col("clean"), total.toxic, total.n - total.toxic)
+    # By chance, about one word of n has more evidence than 2 log n. The words of a single
+    # document may be its topic.
     telling = (
-        each.select("toxic", F.explode("s").alias("word"))
-        .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= MIN_SENTENCES) & (lift >= MIN_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "word").limit(MAX_WORDS)
+        seen.where((lift >= MIN_LIFT) & (evidence > 2 * math.log(max(seen.count(), 1))) & (F.col("first") != F.col("last")))
+        .orderBy(F.desc(evidence), "word").limit(MAX_WORDS)
     )
     words = sorted(x.word for x in telling.collect())
     known = F.array(*map(F.lit, words)) if words else F.lit(None).cast("array<string>")
@@ -136,8 +177,10 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     # The rows come in no fixed order; sorting them makes equal runs add up alike.
     bags = sorted(([[number[w] for w in s] for s in x.bag], x.toxic) for x in rows)
     if not bags or not words:
-        return ToxicityModel({}, 0.0, float(np.mean([y for _, y in bags])) if bags else 0.0)
-    return _fit([b for b, _ in bags], np.array([y for _, y in bags], dtype=float), words)
+        return ToxicityModel({}, 0.0, toxic / (clean + toxic) if bags else 0.0)
+    labelled = np.array([y for _, y in bags], dtype=float)
+    counts = np.where(labelled == 1, toxic / max(places[1], 1), clean / max(places[0], 1))
+    return _fit([b for b, _ in bags], labelled, counts, words)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

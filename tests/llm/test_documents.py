@@ -187,6 +187,24 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     assert toxicity.train(docs, marks.where("false")).score("anything") == 0
 
 
+def test_few_toxic_documents_among_many(spark):
+    # Made-up insults in made-up prose.
+    r = random.Random(9)
+    words = [f"w{i}" for i in range(200)]
+    labels = [int(i % 40 == 0) for i in range(600)]
+    texts = []
+    for i, toxic in enumerate(labels):
+        sentences = [" ".join(r.choices(words, k=8)) for _ in range(6)]
+        if toxic:
+            sentences[1] += " " + ["blarg", "snork"][i // 40 % 2]
+        texts.append(". ".join(sentences))
+    marks = spark.createDataFrame([*enumerate(labels)], "doc_id long, toxic int")
+    for most in (600, 100):
+        model = toxicity.train(frame(spark, texts), marks, most)
+        assert {"blarg", "snork"} <= model.weights.keys()
+        assert [int(model.score(t) >= 0.5) for t in texts] == labels
+
+
 def test_shards_move_only_where_weights_change(spark):
     docs = frame(spark, [None, "", "é", *map(str, range(2000))], [None, *range(2002)]).withColumn("shard", F.lit("clash"))
     tree = sharding.even_tree(8)
