@@ -4,7 +4,8 @@ A random walk over a text (the CGK embedding) turns edit distance into Hamming d
 two similar texts, read by the same walk, soon show the same words at the same steps.
 Item-sized windows of a document are looked up by the words at a few sampled steps, under
 as many walks and samples as the wanted recall takes. Every candidate is then verified by
-its exact edit distance, counted in words.
+its exact edit distance, counted in words. Where walks do not reach that recall, every
+passage that shares a whole piece with the item is verified, which misses none.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ RECALL = 0.95
 MIN_ITEM_WORDS = 8
 # Items searched for in one pass over a batch of documents; bounds the index in memory.
 BLOCK_ITEMS = 5_000
+# Longer items are always searched for without walks, which would seldom find them.
+_MAX_WALKED_WORDS = 250
+# Edited copies tried for each length of items, to measure the recall.
+_TRIALS = 100
 # Steps sampled for one lookup, lookups that share a walk, and the most walks tried.
 _SAMPLED, _PER_WALK, _MAX_WALKS = 3, 4, 24
 
@@ -95,45 +100,61 @@ class ItemIndex:
         self._draw_walks(recall)
 
     def _draw_walks(self, recall: float) -> None:
-        """Draw walks until edited copies of the items are found as often as wanted."""
+        """For each length of items, draw walks until edited copies are found as often as wanted.
+
+        Lengths for which the most walks do not suffice get none; ``exact`` has their items.
+        """
         random = np.random.default_rng(0)
         self.walks: list[np.ndarray] = []
-        self.samples: list[list[np.ndarray]] = []
-        self.tables: list[dict[int, list[int]]] = []
-        if not self.items:
-            return
-        window = {n: length for length, members in self.classes for n in members}
-        trials = random.integers(len(self.items), size=400)
-        edited = []
-        for n in trials:
-            words = self.items[n][1].tolist()
-            for _ in range(self.edits[n]):
-                at, kind = int(random.integers(len(words))), int(random.integers(3))
-                words[at : at + (kind != 0)] = [int(random.integers(len(self.number) + 1))] * (kind != 1)
-            edited.append(np.array(words + [0] * self.longest, dtype=np.int32))
-        missed = np.ones(len(trials), bool)
+        self.samples: list[np.ndarray] = []
+        # Lookup tables by window length, one for each walk that the length uses.
+        self.tables: dict[int, list[dict[int, list[int]]]] = {length: [] for length, _ in self.classes}
         self.salt = random.integers(1, 2**62, size=_SAMPLED, dtype=np.int64) | 1
-        while missed.mean() > 1 - recall and len(self.walks) < _MAX_WALKS:
-            steps = 2 * self.classes[-1][0]
-            walk = random.integers(2, size=(steps, len(self.number) + 1), dtype=np.int8)
-            self.walks.append(walk)
+        open_ = {}
+        for length, members in self.classes:
+            if len(self.items[members[-1]][1]) > _MAX_WALKED_WORDS:
+                continue
+            trials = random.choice(members, _TRIALS)
+            edited = [self._edited(n, random) for n in trials]
+            whole = self._laid_out([self.items[n][1] for n in members])
+            open_[length] = members, whole, trials, self._laid_out(edited), np.ones(_TRIALS, bool)
+        steps = 2 * max(open_, default=0)
+        while open_ and len(self.walks) < _MAX_WALKS:
+            self.walks.append(random.integers(2, size=(steps, len(self.number) + 1), dtype=np.int8))
             # A window of n words is walked for 3n/2 steps, so its end is seldom reached.
-            self.samples.append([np.sort(random.random((_PER_WALK, _SAMPLED)), axis=1)])
-            table: dict[int, list[int]] = {}
-            for n, (_, words) in enumerate(self.items):
-                for key in self._keys(len(self.walks) - 1, np.concatenate([words, np.zeros(self.longest, np.int32)]), np.zeros(1, np.int64), window[n]):
-                    table.setdefault(int(key[0]), []).append(n)
-            self.tables.append(table)
-            for t, n in enumerate(trials):
-                if missed[t]:
-                    keys = self._keys(len(self.walks) - 1, edited[t], np.zeros(1, np.int64), window[n])
-                    missed[t] = not any(n in table.get(int(k[0]), ()) for k in keys)
-        self.expected_recall = 1 - float(missed.mean())
+            self.samples.append(np.sort(random.random((_PER_WALK, _SAMPLED)), axis=1))
+            for length, (members, whole, trials, edited, missed) in list(open_.items()):
+                table: dict[int, list[int]] = {}
+                for keys in self._keys(len(self.walks) - 1, *whole, length):
+                    for n, key in zip(members, keys.tolist(), strict=True):
+                        table.setdefault(key, []).append(n)
+                self.tables[length].append(table)
+                for keys in self._keys(len(self.walks) - 1, *edited, length):
+                    missed &= [n not in table.get(key, ()) for n, key in zip(trials, keys.tolist(), strict=True)]
+                if missed.mean() <= 1 - recall:
+                    del open_[length]
+        for length in open_:
+            self.tables[length] = []
+        self.exact = {n for length, members in self.classes if not self.tables[length] for n in members}
+
+    def _edited(self, n: int, random: np.random.Generator) -> np.ndarray:
+        """An item's words after as many random edits as are allowed."""
+        words = self.items[n][1].tolist()
+        for _ in range(self.edits[n]):
+            at, kind = int(random.integers(len(words))), int(random.integers(3))
+            words[at : at + (kind != 0)] = [int(random.integers(len(self.number) + 1))] * (kind != 1)
+        return np.array(words, dtype=np.int32)
+
+    def _laid_out(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts in one stream with gaps between them, and where each starts."""
+        gap = np.zeros(self.longest, np.int32)
+        sizes = [len(x) + len(gap) for x in texts]
+        return np.concatenate([part for x in texts for part in (x, gap)]), np.cumsum([0, *sizes[:-1]])
 
     def _keys(self, walk: int, words: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
         """For each lookup of a walk, the key of the window of ``length`` words at each start."""
         moves, steps = self.walks[walk], length * 3 // 2
-        sampled = (self.samples[walk][0] * steps).astype(int)
+        sampled = (self.samples[walk] * steps).astype(int)
         keys = [np.full(len(starts), k * 1_000_003 + length, np.int64) for k in range(_PER_WALK)]
         at = starts.copy()
         for step in range(int(sampled.max()) + 1):
@@ -144,13 +165,15 @@ class ItemIndex:
             at += moves[step][seen]
         return keys
 
-    def _windows(self, stream: np.ndarray) -> dict[int, np.ndarray]:
-        """Starts of the windows to look up, by window length.
+    def _windows(self, stream: np.ndarray) -> tuple[dict[int, np.ndarray], set[tuple[int, int]]]:
+        """Starts of the windows to look up, by window length; and for items searched for
+        without walks, where each may start.
 
         Only windows that line up with a whole piece of some item can hold a match, so the
         others are left out; this loses none.
         """
         starts: dict[int, list[np.ndarray]] = {}
+        direct: set[tuple[int, int]] = set()
         window = {n: length for length, members in self.classes for n in members}
         for size, seeds in self.seeds.items():
             grams = _grams(stream, size)
@@ -158,9 +181,12 @@ class ItemIndex:
             filled[np.fromiter(seeds, np.int64, len(seeds)) & 0xFFFFF] = True
             for at in np.flatnonzero(filled[grams & 0xFFFFF]):
                 for n, offset in seeds.get(int(grams[at]), ()):
+                    if n in self.exact:
+                        direct.add((int(at) - offset, n))
+                        continue
                     shift = self.edits[n]
                     starts.setdefault(window[n], []).append(np.arange(at - offset - shift, at - offset + shift + 1))
-        return {n: (x := np.unique(np.concatenate(parts)))[x >= 0] for n, parts in starts.items()}
+        return {n: (x := np.unique(np.concatenate(parts)))[x >= 0] for n, parts in starts.items()}, direct
 
     def search(self, texts: list[bytes | None]) -> Iterator[list[tuple[int, int, int, int]]]:
         """For each text, its matches: item id, first word, end word, edit distance."""
@@ -175,9 +201,9 @@ class ItemIndex:
             firsts.append(at)
             at += len(words) + len(gap)
         stream = np.concatenate([*parts, gap]) if parts else gap
-        candidates: set[tuple[int, int]] = set()
-        for length, starts in self._windows(stream).items():
-            for walk, table in enumerate(self.tables):
+        windows, candidates = self._windows(stream)
+        for length, starts in windows.items():
+            for walk, table in enumerate(self.tables[length]):
                 filled = np.fromiter(table, np.int64, len(table))
                 for keys in self._keys(walk, stream, starts, length):
                     for hit in np.flatnonzero(np.isin(keys, filled)):
@@ -187,7 +213,7 @@ class ItemIndex:
         for start, n in sorted(candidates):
             item_id, words = self.items[n]
             edits = self.edits[n]
-            if start < covered.get(n, -1):
+            if start < covered.get(n, start):
                 continue
             low = max(0, start - edits)
             distance, end = closest_passage(words, stream[low : start + len(words) + 2 * edits])

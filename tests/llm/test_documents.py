@@ -117,6 +117,21 @@ def test_items_with_exactly_a_fifth_edited():
         assert len(hits) >= 17
 
 
+def test_long_items_are_found_as_often_as_short_ones():
+    r = random.Random(10)
+    items = [[b"w%d" % r.randrange(3000) for _ in range(size)] for size in (240, 500) for _ in range(20)]
+    edited = []
+    for item in items:
+        copy = list(item)
+        for _ in range(len(item) // 5):
+            at, kind = r.randrange(len(copy)), r.randrange(3)
+            copy[at : at + (kind != 0)] = [b"w%d" % r.randrange(3000)] * (kind != 1)
+        edited.append(b"before " + b" ".join(copy) + b" after")
+    found = list(decontaminate.ItemIndex([(i, b" ".join(item)) for i, item in enumerate(items)]).search(edited))
+    assert sum(any(m[0] == i for m in found[i]) for i in range(20)) >= 18
+    assert all([m[0] for m in found[i]] == [i] for i in range(20, 40))
+
+
 def test_quality_measures(spark):
     text = "a b c d e f a b c d e x\n\nsame line\nsame line\n # $|é\x1cz"
     judged = quality.judge(text.encode(), None)
