@@ -22,12 +22,11 @@ from dropsignal.workers import ship_package
 
 SIMILARITY = 0.8
 RECALL = 0.95
-# Shorter items are ordinary phrases and are not searched for.
-MIN_ITEM_WORDS = 8
 # Items searched for in one pass over a batch of documents; bounds the index in memory.
 BLOCK_ITEMS = 5_000
-# Longer items are always searched for without walks, which would seldom find them.
-_MAX_WALKED_WORDS = 250
+# Other items are always searched for without walks: shorter ones have too few steps to
+# sample, and longer ones would seldom be found.
+_MIN_WALKED_WORDS, _MAX_WALKED_WORDS = 8, 250
 # Edited copies tried for each length of items, to measure the recall.
 _TRIALS = 100
 # Steps sampled for one lookup, lookups that share a walk, and the most walks tried.
@@ -74,7 +73,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes | None]], similarity: float = SIMILARITY, recall: float = RECALL):
         texts = [(i, words_of(t)) for i, t in items]
-        texts = [(i, w) for i, w in texts if len(w) >= MIN_ITEM_WORDS]
+        texts = [(i, w) for i, w in texts if w]
         vocabulary = sorted({w for _, words in texts for w in words})
         # 0 stands for every word that is in no item.
         self.number = {w: n for n, w in enumerate(vocabulary, 1)}
@@ -112,7 +111,7 @@ class ItemIndex:
         self.salt = random.integers(1, 2**62, size=_SAMPLED, dtype=np.int64) | 1
         open_ = {}
         for length, members in self.classes:
-            if len(self.items[members[-1]][1]) > _MAX_WALKED_WORDS:
+            if length < _MIN_WALKED_WORDS or len(self.items[members[-1]][1]) > _MAX_WALKED_WORDS:
                 continue
             trials = random.choice(members, _TRIALS)
             edited = [self._edited(n, random) for n in trials]
@@ -241,7 +240,7 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
 def index_items(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> list[ItemIndex]:
     """One index for each ``block_items`` rows of ``benchmark`` (``item_id``, ``text``).
 
-    Null texts and items under ``MIN_ITEM_WORDS`` words are left out. The benchmark is the
+    Null texts and items without words are left out. The benchmark is the
     stated set of queries; it is read block by block and every block meets all documents.
     """
     indexes, block = [], []

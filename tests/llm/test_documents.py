@@ -100,6 +100,8 @@ def test_edit_distance_and_edited_items(spark):
     clean = [" ".join(r.choices(words, k=200)) for _ in range(30)]
     benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, "the short one")], "item_id long, text string")
     found = decontaminate.contaminated(frame(spark, [*edited, *clean, None, "", "the short one"]), benchmark).collect()
+    assert [tuple(x) for x in found if x.item_id == 99] == [(62, 99, 0, 3, 0)]
+    found = [x for x in found if x.item_id != 99]
     assert all(x.doc_id == x.item_id and x.distance <= 0.2 * len(items[x.item_id].split()) for x in found)
     assert len({x.doc_id for x in found}) >= 28
 
@@ -117,6 +119,13 @@ def test_items_with_exactly_a_fifth_edited():
         assert len(hits) >= 17
 
 
+def test_short_items_are_found():
+    items = [b"Yes", b"the short one", b"one two three four five six", b" ?! ", None]
+    texts = [b"yes, the SHORT one", b"the short two", b"so one two 3 four five six", b"one two 3 four 5 six", b"short one yes", b""]
+    found = decontaminate.ItemIndex([*enumerate(items)]).search(texts)
+    assert [{(m[0], m[3]) for m in x} for x in found] == [{(0, 0), (1, 0)}, set(), {(2, 1)}, set(), {(0, 0)}, set()]
+
+
 def test_long_items_are_found_as_often_as_short_ones():
     r = random.Random(10)
     items = [[b"w%d" % r.randrange(3000) for _ in range(size)] for size in (240, 500) for _ in range(20)]
