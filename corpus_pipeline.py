@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from dropsignal.llm import decontaminate, mixing, sharding, simhash, toxicity
 from dropsignal.llm.jobs import MAX_BITS, SHARDS, SHINGLE_WORDS
 from dropsignal.llm.tables import read_table, stored
-from dropsignal.workers import ship_package
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark. Null and empty texts stay."""
-    ship_package(spark)
-    indexes = decontaminate.index_items(read_table(spark, sf_dir, "benchmark"))
-    return docs.where(F.size(decontaminate.benchmark_matches(F.col("text"), indexes)) == 0)
+    return decontaminate.without_matches(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

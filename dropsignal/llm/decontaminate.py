@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropsignal.llm.tables import stored
 from dropsignal.workers import ship_package
+from dropsignal.workspace import new_run_dir
 
 SIMILARITY = 0.8
 RECALL = 0.95
-# Items searched for in one pass over a batch of documents; bounds the index in memory.
+# Items searched for in one pass over the documents; bounds the index in memory.
 BLOCK_ITEMS = 5_000
 # Other items are always searched for without walks: shorter ones have too few steps to
 # sample, and longer ones would seldom be found.
@@ -237,42 +239,67 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
     return value
 
 
-def index_items(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> list[ItemIndex]:
-    """One index for each ``block_items`` rows of ``benchmark`` (``item_id``, ``text``).
-
-    Null texts and items without words are left out. The benchmark is the
-    stated set of queries; it is read block by block and every block meets all documents.
-    """
-    indexes, block = [], []
+def item_blocks(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> Iterator[list[tuple[int, bytes | None]]]:
+    """The rows of ``benchmark`` (``item_id``, ``text``), ``block_items`` at a time."""
+    block = []
     for row in benchmark.select("item_id", F.encode("text", "UTF-8").alias("text")).orderBy("item_id", "text").toLocalIterator():
         block.append((row.item_id, row.text and bytes(row.text)))
         if len(block) == block_items:
-            indexes.append(ItemIndex(block))
+            yield block
             block = []
-    return [*indexes, *([ItemIndex(block)] if block else [])]
+    if block:
+        yield block
+
 
+_MATCHES = "array<struct<item_id:long,start:long,end:long,distance:long>>"
 
-def benchmark_matches(text: Column, indexes: list[ItemIndex]) -> Column:
-    """The benchmark passages in each text, as an array of structs: ``item_id``, the word
-    positions ``start`` and ``end``, and the edit ``distance`` in words. Empty for null and
-    empty texts."""
-    kind = "array<struct<item_id:long,start:long,end:long,distance:long>>"
+
+def benchmark_matches(text: Column, index: ItemIndex) -> Column:
+    """The passages of the index's items in each text, as an array of structs: ``item_id``,
+    the word positions ``start`` and ``end``, and the edit ``distance`` in words. Empty for
+    null and empty texts."""
     names = ["item_id", "start", "end", "distance"]
 
-    def one(index: ItemIndex) -> Column:
-        @F.arrow_udf(kind)
-        def run(texts: pa.Array) -> pa.Array:
-            found = index.search(texts.cast(pa.binary()).to_pylist())
-            return pa.array([[dict(zip(names, m, strict=True)) for m in row] for row in found],
-                            pa.list_(pa.struct([(n, pa.int64()) for n in names])))
+    @F.arrow_udf(_MATCHES)
+    def run(texts: pa.Array) -> pa.Array:
+        found = index.search(texts.cast(pa.binary()).to_pylist())
+        return pa.array([[dict(zip(names, m, strict=True)) for m in row] for row in found],
+                        pa.list_(pa.struct([(n, pa.int64()) for n in names])))
+
+    return run(text)
 
-        return run(text)
 
-    return F.concat(*map(one, indexes)) if indexes else F.array().cast(kind)
+def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """One row per document and benchmark passage in it: ``doc_id`` and the passage.
 
+    Each block of items is searched for in a pass of its own, and its matches are written
+    before the next is indexed, so only one index is in memory.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    path = new_run_dir(spark, "benchmark-matches")
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark passage in it: ``doc_id`` and the passage."""
+    def found(matches: Column) -> DataFrame:
+        return docs.select("doc_id", F.explode(matches).alias("match")).select("doc_id", "match.*")
+
+    none = found(F.array().cast(_MATCHES))
+    none.limit(0).write.parquet(path)
+    for block in item_blocks(benchmark, block_items):
+        found(benchmark_matches(F.col("text"), ItemIndex(block))).write.mode("append").parquet(path)
+    return spark.read.schema(none.schema).parquet(path)
+
+
+def without_matches(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """The rows of ``docs`` whose text holds no passage of the benchmark.
+
+    With several blocks of items, what each leaves is written before the next is indexed.
+    """
     ship_package(docs.sparkSession)
-    matches = benchmark_matches(F.col("text"), index_items(benchmark))
-    return docs.select("doc_id", F.explode(matches).alias("match")).select("doc_id", "match.*")
+    blocks = item_blocks(benchmark, block_items)
+    block = next(blocks, None)
+    while block:
+        docs = docs.where(F.size(benchmark_matches(F.col("text"), ItemIndex(block))) == 0)
+        block = next(blocks, None)
+        if block:
+            docs = stored(docs, "decontamination")
+    return docs

@@ -1,8 +1,10 @@
 """Operations on documents against brute force, over small made-up rows."""
 
+import gc
 import hashlib
 import itertools
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -119,6 +121,26 @@ def test_items_with_exactly_a_fifth_edited():
         assert len(hits) >= 17
 
 
+def test_one_block_of_items_is_indexed_at_a_time(spark, monkeypatch):
+    alive, most, plain = [], [], decontaminate.ItemIndex
+
+    def counted(block):
+        gc.collect()
+        index = plain(block)
+        alive.append(weakref.ref(index))
+        most.append(sum(x() is not None for x in alive))
+        return index
+
+    monkeypatch.setattr(decontaminate, "ItemIndex", counted)
+    items = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(5)]
+    docs = frame(spark, [*items, items[0] + " and " + items[4], "clean", None])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontaminate.contaminated(docs, benchmark, 2).collect()
+    assert sorted((x.doc_id, x.item_id) for x in found) == [*((i, i) for i in range(5)), (5, 0), (5, 4)]
+    assert sorted(x.doc_id for x in decontaminate.without_matches(docs, benchmark, 2).collect()) == [6, 7]
+    assert len(most) == 6 and max(most) == 1
+
+
 def test_short_items_are_found():
     items = [b"Yes", b"the short one", b"one two three four five six", b" ?! ", None]
     texts = [b"yes, the SHORT one", b"the short two", b"so one two 3 four five six", b"one two 3 four 5 six", b"short one yes", b""]
