@@ -77,6 +77,8 @@ def shard_of(key: Column, tree: list[Shard]) -> Column:
 
 # Slots are counted within this many parts of each shard, so no task sorts a whole shard.
 SLOT_PARTS = 4096
+# Equal rows are counted, and given their slots in runs of this many, which any task can take.
+SLOT_RUN = 1000
 
 
 def place(docs: DataFrame, tree: list[Shard], grown: list[Shard]) -> DataFrame:
@@ -89,14 +91,15 @@ def place(docs: DataFrame, tree: list[Shard], grown: list[Shard]) -> DataFrame:
     """
     text = F.coalesce(F.encode(F.col("text"), "UTF-8"), F.lit(b""))
     key = F.col("doc_id")
+    checksum = F.crc32(text)
     rows = stored(
         docs.select(
             "doc_id",
             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
-            F.crc32(text).alias("text_crc32"),
+            checksum.alias("text_crc32"),
             shard_of(key, tree).alias("shard"),
             shard_of(key, grown).alias("grown_shard"),
-            F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(SLOT_PARTS)).alias("part"),
+            F.pmod(F.xxhash64(F.lit("slot"), key, checksum), F.lit(SLOT_PARTS)).alias("part"),
         ),
         "sharding",
     )
@@ -106,11 +109,21 @@ def place(docs: DataFrame, tree: list[Shard], grown: list[Shard]) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
-    within = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size")
+    equal = rows.groupBy("shard", "part", "doc_id", "text_crc32", "size", "grown_shard").agg(F.count("*").alias("n"))
+    within = (
+        Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col("start") + F.col("place")
+    last = first + F.col("n") - 1
     return (
-        rows.withColumn("place", F.row_number().over(within) - 1)
+        equal.withColumn("place", F.coalesce(F.sum("n").over(within), F.lit(0)))
         # At most SLOT_PARTS rows for each shard.
         .join(F.broadcast(starts), ["shard", "part"])
-        .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
-                (F.col("start") + F.col("place")).alias("slot"), "grown_shard")
+        .select("doc_id", "size", "text_crc32", "shard", "grown_shard", last.alias("last"),
+                F.explode(F.sequence(first, last, F.lit(SLOT_RUN).cast("long"))).alias("run"))
+        .repartition(tasks, "shard", "run")
+        .withColumn("slot", F.explode(F.sequence("run", F.least("last", F.col("run") + SLOT_RUN - 1))))
+        .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
     )

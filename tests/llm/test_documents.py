@@ -267,6 +267,17 @@ def test_shards_move_only_where_weights_change(spark):
         assert x.grown_shard == x.shard or x.grown_shard in (0, 1, 2, 3)
 
 
+def test_rows_of_one_id_are_placed_by_many_tasks(spark):
+    texts = [*["same"] * 5000, *(f"text {i}" for i in range(3000))]
+    tree = sharding.even_tree(8)
+    placed = sharding.place(frame(spark, texts, [None] * 8000), tree, tree)
+    rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert len({x.shard for x in rows}) == 1 and sorted(x.slot for x in rows) == list(range(8000))
+    assert sum(x.text_crc32 == zlib.crc32(b"same") for x in rows) == 5000
+    tasks = [x.task for x in rows]
+    assert max(map(tasks.count, set(tasks))) < 4000
+
+
 def test_nothing_from_no_documents(spark):
     none = frame(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
