@@ -6,10 +6,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropsignal.llm import decontaminate, mixing, quality, repeats, sharding, simhash, tokens, toxicity, warc
+from dropsignal.llm import (
+    alignment,
+    decontaminate,
+    merkle,
+    mixing,
+    private_data,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+)
 from dropsignal.llm.tables import read_table, stored
 from dropsignal.workspace import new_run_dir
 
@@ -79,3 +94,42 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 100 bytes and more that occur earlier."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and a test of it against altered texts.
+
+    One document in five, chosen by its id, is checked with its text in lower case: only
+    those whose text changes by that must fail.
+    """
+    docs = read_table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.record_digest(*map(F.col, ["doc_id", "source", "lang", "n_chars"]), text)
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    keep = F.struct("doc_id", F.when(altered, leaf(lower)).alias("altered"))
+    folded = merkle.fold(F.coalesce("keep.altered", "leaf"), F.col("path"))
+    return (
+        merkle.prove(docs, F.col("source"), F.col("doc_id"), leaf(F.col("text")), keep)
+        .select("keep.doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer match in every document."""
+    return alignment.align_documents(read_table(spark, folder, "documents"), alignment.read_tokenizers())
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind is well formed, and all places."""
+    found = private_data.find_private_data(read_table(spark, folder, "documents"))
+    by_form = F.filter("spans", lambda s: ~s["by_context"])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(by_form, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, private_data.KINDS), F.sha2(private_data.span_list(by_form), 256).alias("base_sha256"),
+                        private_data.span_list(F.col("spans")).alias("spans"))
