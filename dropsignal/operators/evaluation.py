@@ -8,6 +8,7 @@ totals of lower ranges from a small table. No step moves all scores into one tas
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -96,16 +97,6 @@ def score_counts(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFr
     )
 
 
-def _range_of(column: str, cuts: list[float], first: int = 0) -> Column:
-    """Number of the range between sorted ``cuts`` that a value lies in, by binary search."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    return F.when(F.col(column) <= cuts[middle], _range_of(column, cuts[:middle], first)).otherwise(
-        _range_of(column, cuts[middle + 1 :], first + middle + 1)
-    )
-
-
 def cumulative_below(counts: DataFrame) -> DataFrame:
     """Adds ``pos_below``/``neg_below``: rows with a strictly lower score.
 
@@ -116,7 +107,8 @@ def cumulative_below(counts: DataFrame) -> DataFrame:
     """
     ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(counts.approxQuantile("score", [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
-    ranged = counts.withColumn("_range", _range_of("score", cuts))
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep").transform(counts)
     inside = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*",

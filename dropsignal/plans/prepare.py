@@ -38,8 +38,11 @@ def split_rows(df: DataFrame, split: str) -> DataFrame:
 
 
 def cohort_split(snapshot: DataFrame) -> DataFrame:
-    """Each snapshot row with its cohort: 'train', 'test' or null (neither)."""
-    return snapshot.select(*ENROLMENT_KEY, "is_at_risk", cohort().alias("cohort"))
+    """Each snapshot row once for every cohort it belongs to, 'train' or 'test'; rows of
+    neither appear once with a null cohort."""
+    cohorts = F.array_compact(F.array(*(
+        F.when(F.col("code_presentation").contains(year), F.lit(name)) for name, year in (("train", TRAIN_YEAR), ("test", TEST_YEAR)))))
+    return snapshot.select(*ENROLMENT_KEY, "is_at_risk", F.explode_outer(cohorts).alias("cohort"))
 
 
 def class_balance(student_info: DataFrame) -> DataFrame:

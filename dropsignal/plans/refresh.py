@@ -5,13 +5,14 @@ kept: click sum, the set of sites and the set of days seen before the snapshot
 day (both bounded by the course, not by activity), and the running sum and
 counts of early scores. Merging a batch aggregates only the batch by enrolment,
 combines it with the current state of the keys it touches, and appends those keys'
-new state under ``state/batch=<id>`` and their refreshed feature rows under
+new state under ``state/upto=<id>`` and their refreshed feature rows under
 ``features/upto=<id>``. The current state and the current feature table are the
 latest rows per key across batches; enrolments without activity have zero features.
 
 Batches are merged in increasing id order. A merged batch is recorded under
 ``merged/batch=<id>``; merging it again changes nothing, and a merge interrupted
-between its writes is finished by merging the batch again.
+between or within its writes is finished by merging the batch again: every attempt
+writes to a folder of its own, and only complete ones are read.
 
 Every ``compact_every`` merged batches the current state (one row per key) is
 written under ``compacted/upto=<id>``, and the feature table under
@@ -144,24 +145,22 @@ class SnapshotRefresher:
         """Complete compactions: batch id they cover up to -> folder."""
         return complete_compactions(self.spark, f"{self.root}/compacted")
 
+    def _states(self) -> dict[int, str]:
+        """The states that merged batches wrote, by batch id; a stopped attempt has none."""
+        return complete_compactions(self.spark, f"{self.root}/state")
+
     def _state_upto(self, batch_id: int | None, keys: DataFrame | None = None) -> DataFrame:
         """State after every merged batch with id below ``batch_id`` (all when None),
         of the enrolments in ``keys`` (all when None)."""
-        log_schema = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
         bases = {m: f for m, f in self._compactions().items() if batch_id is None or m < batch_id}
         since = max(bases) if bases else None
         parts = []
         if since is not None:
             base = self.spark.read.schema(STATE_SCHEMA).parquet(bases[since])
             parts.append(base.withColumn("batch", F.lit(since).cast("long")))
-        path = f"{self.root}/state"
-        if _exists(self.spark, path):
-            log = self.spark.read.schema(log_schema).parquet(path)
-            if batch_id is not None:
-                log = log.where(F.col("batch") < batch_id)
-            if since is not None:
-                log = log.where(F.col("batch") > since)
-            parts.append(log)
+        for batch, folder in self._states().items():
+            if (batch_id is None or batch < batch_id) and (since is None or batch > since):
+                parts.append(self.spark.read.schema(STATE_SCHEMA).parquet(folder).withColumn("batch", F.lit(batch).cast("long")))
         if not parts:
             return self.spark.createDataFrame([], STATE_SCHEMA)
         log = parts[0]
@@ -193,12 +192,12 @@ class SnapshotRefresher:
         """Merge one batch; returns False when it was merged before (nothing done)."""
         if self.merged(batch_id):
             return False
-        target = f"{self.root}/state/batch={batch_id}"
-        if not _exists(self.spark, f"{target}/_SUCCESS"):
+        if batch_id not in self._states():
             new = batch_state(student_vle, student_assessment, self.assessments, self.day)
-            combine(self._state_upto(batch_id, new.select(*ENROLMENT_KEY)), new).write.mode("append").parquet(target)
+            target = f"{self.root}/state/upto={batch_id}/{new_attempt_id()}"
+            combine(self._state_upto(batch_id, new.select(*ENROLMENT_KEY)), new).write.parquet(target)
         if batch_id not in complete_compactions(self.spark, f"{self.root}/features"):
-            changed = self.spark.read.schema(STATE_SCHEMA).parquet(target)
+            changed = self.spark.read.schema(STATE_SCHEMA).parquet(self._states()[batch_id])
             labelled = labelled_enrolments(self.student_info).join(changed.select(*ENROLMENT_KEY), ENROLMENT_KEY, "left_semi")
             state_features(labelled, changed).write.parquet(f"{self.root}/features/upto={batch_id}/{new_attempt_id()}")
         self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{self.root}/merged/batch={batch_id}")

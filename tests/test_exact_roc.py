@@ -7,8 +7,8 @@ import pytest
 from dropsignal.operators import evaluation
 
 
-@pytest.mark.parametrize("reuse", ["true", "false"])
-def test_roc_area_is_exact_on_many_scores(spark, scratch, reuse):
+@pytest.mark.parametrize(("reuse", "partitions"), [("true", 8), ("false", 8), ("true", 2000)])
+def test_roc_area_is_exact_on_many_scores(spark, scratch, reuse, partitions):
     n = 200_000
     random = np.random.default_rng(4)
     label = (random.random(n) < 0.3).astype(int)
@@ -19,13 +19,18 @@ def test_roc_area_is_exact_on_many_scores(spark, scratch, reuse):
     positives = label.sum()
     exact = (ranks[label == 1].sum() - positives * (positives + 1) / 2) / (positives * (n - positives))
 
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.exchange.reuse", reuse)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.codegen.fallback", "false")  # code that does not compile fails
     try:
         for _ in range(2):
             assert evaluation.roc_auc(scored).first().value == pytest.approx(exact, abs=1e-9)
         curve = evaluation.roc_curve(scored).toPandas().sort_values("threshold", ascending=False, na_position="first")
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+        spark.conf.unset("spark.sql.codegen.fallback")
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(exact, abs=1e-9)
 
 

@@ -110,3 +110,12 @@ def test_other_cohorts_can_be_chosen(spark):
     assert by_year == {("2013J", "train"), ("2014B", "test"), ("2014J", "test")}
     by_term = prepare.sequence_cohorts(rows, cohort(train_year="2014B", test_year="2014J")).collect()
     assert sorted((r.code_presentation, r.cohort) for r in by_term) == [("2014B", "train"), ("2014J", "test")]
+
+
+def test_code_with_both_years_is_in_both_cohorts(spark):
+    from dropsignal.plans.prepare import cohort_split
+
+    codes = ["2013J", "2014B", "2013J-2014B", "2015B"]
+    rows = spark.createDataFrame([(i, "AAA", c, 1) for i, c in enumerate(codes)], "id_student long, code_module string, code_presentation string, is_at_risk int")
+    got = sorted((r.id_student, r.cohort or "") for r in cohort_split(rows).collect())
+    assert got == [(0, "train"), (1, "test"), (2, "test"), (2, "train"), (3, "")]

@@ -67,3 +67,32 @@ def test_interrupted_merge_is_finished_by_a_retry(spark, data_root, scratch, mon
         refresher.merge(0, vle, subs)
         got = refresher.current_features()
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_half_written_state_is_not_read(spark, data_root, scratch, monkeypatch):
+    """A merge that stops while it writes leaves files that no later merge reads."""
+    from pyspark.sql import DataFrameWriter
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    info, assessments = read_table(spark, data_dir, "student_info"), read_table(spark, data_dir, "assessments")
+    vle, subs = read_table(spark, data_dir, "student_vle"), read_table(spark, data_dir, "student_assessment")
+    full = jobs.snapshot_features_frame(spark, data_dir)
+    write = DataFrameWriter.parquet
+    for number in range(5):
+        refresher = SnapshotRefresher(spark, os.path.join(scratch, f"part{number}"), info, assessments, compact_every=1)
+        done = []
+
+        def stopping(self, path, *args, done=done, number=number, **kwargs):
+            write(self, path, *args, **kwargs)
+            done.append(path)
+            if len(done) == number + 1:
+                os.remove(f"{path}/_SUCCESS")
+                raise OSError("stopped here by the test")
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(OSError):
+            refresher.merge(0, vle, subs)
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        refresher.merge(0, vle, subs)
+        got = refresher.current_features()
+        assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
