@@ -3,6 +3,8 @@
 A passage is repeated if ``WINDOW`` of its bytes in a row also start earlier: in a document
 with a smaller id, or further ahead in the same one. Documents are cut into stretches of
 windows that share their least-hashed gram, so equal windows always meet under one gram.
+The edges of a passage that many documents share put many different strings under one gram;
+those are cut again, so that what meets shares nearly a whole window.
 There, suffix order finds them: each shard of stretches has a Burrows-Wheeler transform, and
 the transforms are merged by refining their interleave one symbol a round, without sorting
 the suffixes again. The rounds also give the common prefixes, and with them the intervals
@@ -31,8 +33,11 @@ _BITMAP = 32_768  # bits of one of Spark's bitmaps
 SHARD_BYTES, BATCH_BYTES = 8 << 10, 16 << 10
 # Symbols that the merge refines by in one round: a power of two that divides WINDOW.
 ROUND = 4
-# A gram with more different strings than this is not resolved in one task.
-MAX_STRINGS = 1_000
+# Grams with more different strings than this are cut again, into parts of PART windows.
+MAX_STRINGS, PART = 32, 4
+# Texts are searched by so many windows at a time. A stretch has at most LONGEST windows;
+# since that is a multiple of most short periods, the pieces of a periodic text are alike.
+BLOCK, LONGEST = 1 << 20, 5040
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -40,31 +45,48 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(gram, first window, end of windows, loops) of the stretches of a text.
-
-    All windows of a stretch have the same least gram, a hash of ``GRAM`` bytes. A stretch
-    loops if that gram occurs in it again, so that it may repeat its own windows.
-    """
-    if len(text) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+def _grams(text: bytes) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from every place on."""
     grams = np.frombuffer(text, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         grams = grams[:-width] | grams[width:] << np.uint64(8 * width)
     for width in (8, 16):
         grams = _mix(grams)
         grams = grams[:-width] * np.uint64(0x9E3779B97F4A7C15) + grams[width:]
-    grams = _mix(grams)
+    return _mix(grams)
+
+
+def _block_stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    grams = _grams(text)
     least, covered, wanted = grams, 1, WINDOW - GRAM + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
     same = least[1:] == least[:-1]
-    starts = np.concatenate([[0], np.flatnonzero(~same) + 1])
     # The window after one that begins with the least gram needs another place of that gram.
     again = np.append(same & (grams[: len(same)] == least[:-1]), False)
-    return least[starts].view(np.int64), starts, np.append(starts[1:], len(least)), np.logical_or.reduceat(again, starts)
+    starts = np.concatenate([[0], np.flatnonzero(~same) + 1])
+    loops = np.logical_or.reduceat(again, starts)
+    sizes = np.diff(starts, append=len(least))
+    pieces = -(-sizes // LONGEST)
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(starts, pieces) + number * LONGEST
+    return least[starts].view(np.int64), starts, np.append(starts[1:], len(least)), np.repeat(loops, pieces)
+
+
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(gram, first window, end of windows, loops) of the stretches of a text.
+
+    All windows of a stretch have the same least gram, a hash of ``GRAM`` bytes. A stretch
+    loops if that gram occurs in it again, so that it may repeat its own windows.
+    """
+    none = np.zeros(0, np.int64)
+    found = [(none, none, none, none.astype(bool))]
+    for at in range(0, len(text) - WINDOW + 1, BLOCK):
+        gram, start, end, loops = _block_stretches(text[at : at + BLOCK + WINDOW - 1])
+        found.append((gram, start + at, end + at, loops))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,51 +228,80 @@ def _candidates(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     return texts.select("doc_id", F.explode(pieces("text")).alias("p")).select("doc_id", "p.*", F.xxhash64("p.piece").alias("print"))
 
 
+def parts(piece: bytes, gram: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """(first window, bytes, key) of the parts of a stretch with the least gram ``gram``.
+
+    A window's part follows from how far into it its gram begins, so equal windows are in
+    parts with equal keys. The key is text that all windows of the part hold, all but
+    PART - 1 bytes of a window.
+    """
+    places = np.flatnonzero(_grams(piece).view(np.int64) == gram)
+    windows = np.arange(len(piece) - WINDOW + 1)
+    place = places[np.searchsorted(places, windows)]
+    number = (place - windows) // PART
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(number) != 0) | (np.diff(place) != 0)]))
+    ends = np.append(starts[1:], len(windows))
+    shared = (place - number * PART)[starts]
+    for start, end, at, n in zip(starts.tolist(), ends.tolist(), shared.tolist(), number[starts].tolist(), strict=True):
+        yield start, piece[start : end + WINDOW - 1], bytes([n]) + piece[at : at + WINDOW - PART + 1]
+
+
+def _cut_again(found: DataFrame) -> DataFrame:
+    """Stretches in parts, each under a gram of its own."""
+    kind = pa.struct([("at", pa.int64()), ("piece", pa.binary()), ("key", pa.binary())])
+
+    @F.arrow_udf("array<struct<at:long,piece:binary,key:binary>>")
+    def cut(pieces: pa.Array, grams: pa.Array) -> pa.Array:
+        found = [list(parts(piece.as_py(), gram.as_py())) for piece, gram in zip(pieces, grams, strict=True)]
+        columns = list(zip(*(x for part in found for x in part), strict=True)) or [(), (), ()]
+        values = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), values)
+
+    return found.select("doc_id", "start", F.explode(cut("piece", "gram")).alias("p")).select(
+        "doc_id", F.xxhash64("p.key").alias("gram"), (F.col("start") + F.col("p.at")).alias("start"), "p.piece",
+        F.lit(False).alias("loops"), F.xxhash64("p.piece").alias("print"))
+
+
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of first places for pieces that come in the order of their grams."""
     names = ["gram", "print", "from", "upto", "first_doc", "first_start"]
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
+
     def run(rows: list[tuple]) -> pa.RecordBatch:
-        found = list(first_places([x[2] for x in rows], [x[3] for x in rows], [x[4] for x in rows]))
-        columns = zip(*((rows[s][0], rows[s][1], a, b, d, p) for s, a, b, d, p in found), strict=True)
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)
-
-    rows, group, size = [], [], 0
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if group and group[0][0] != row[0]:
-                if len(group) > 1 or group[0][5]:  # else it occurs only once
-                    rows += group
-                    size += sum(len(x[2]) for x in group)
-                group = []
-                if size >= BATCH_BYTES:
-                    yield run(rows)
-                    rows, size = [], 0
-            group.append(row)
-    if group and (len(group) > 1 or group[0][5]):
-        rows += group
+        found = first_places([x[2] for x in rows], [x[3] for x in rows], [x[4] for x in rows])
+        return table([(rows[s][0], rows[s][1], a, b, d, p) for s, a, b, d, p in found])
+
+    def groups() -> Iterator[list[tuple]]:
+        group = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if group and group[0][0] != row[0]:
+                    yield group
+                    group = []
+                group.append(row)
+        if group:
+            yield group
+
+    rows, size, alone = [], 0, []
+    for group in groups():
+        gram, code, piece, doc, start, repeats, loops = group[0]
+        if len(group) > 1 or loops:
+            rows += group
+            size += sum(len(x[2]) for x in group)
+        elif repeats:  # the only string of its gram occurs first as a whole
+            alone.append((gram, code, 0, len(piece) - WINDOW + 1, doc, start))
+        if size >= BATCH_BYTES:
+            yield run(rows)
+            rows, size = [], 0
+        if len(alone) >= 10_000:
+            yield table(alone)
+            alone = []
     if rows:
         yield run(rows)
-
-
-def _crowded_places(strings: DataFrame) -> DataFrame:
-    """First places, window by window, for strings whose gram has very many of them.
-
-    The edges of a passage that countless documents share look like this: one gram, and
-    different text beside it each time. Windows are grouped by their own hash, so no task
-    has to hold a gram's strings together.
-    """
-    at = F.explode(F.sequence(F.lit(1), F.octet_length("piece") - F.lit(WINDOW - 1)))
-    windows = strings.select("*", at.alias("at")).select(
-        "gram", "print", "repeats", (F.col("at") - 1).cast("long").alias("from"), "doc_id", (F.col("start") + F.col("at") - 1).alias("place"),
-        F.xxhash64(F.substring("piece", F.col("at"), F.lit(WINDOW))).alias("window"))
-    firsts = stored(
-        windows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"), ((F.count("*") > 1) | F.bool_or("repeats")).alias("again"))
-        .where("again").select("window", "first"),
-        "repeats",
-    )
-    return windows.join(firsts, "window").select(
-        "gram", "print", "from", (F.col("from") + 1).alias("upto"), F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_start"))
+    if alone:
+        yield table(alone)
 
 
 def _cut(text: Column, spans: Column) -> Column:
@@ -281,8 +332,8 @@ def repeated_spans(docs: DataFrame, max_strings: int = MAX_STRINGS) -> DataFrame
     """``doc_id``, ``from`` and ``upto`` of byte ranges that occur earlier. They may overlap.
 
     ``docs`` has ``doc_id`` and ``text`` (binary). Of equal texts only the one with the
-    smallest id is searched; the others are repeated as a whole. ``max_strings`` bounds what one task resolves by suffix
-    order; it never changes the result.
+    smallest id is searched; the others are repeated as a whole. Grams with more than
+    ``max_strings`` different strings are cut again, which never changes the result.
     """
     ship_package(docs.sparkSession)
     long = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW)).select("doc_id", "text", F.sha2("text", 256).alias("digest"))
@@ -293,19 +344,19 @@ def repeated_spans(docs: DataFrame, max_strings: int = MAX_STRINGS) -> DataFrame
         "repeats",
     )
     texts = long.join(copies, "doc_id", "left_anti").select("doc_id", "text")
-    found = stored(_candidates(texts, _repeated_grams(texts)), "repeats")
-    strings = stored(
+    whole = stored(_candidates(texts, _repeated_grams(texts)), "repeats")
+    crowded = stored(whole.select("gram", "print").distinct().groupBy("gram").count().where(F.col("count") > max_strings).select("gram"), "repeats")
+    again = stored(_cut_again(whole.join(crowded, "gram", "left_semi")), "repeats")
+    found = whole.join(crowded, "gram", "left_anti").select(again.columns).unionAll(again)
+    strings = (
         found.groupBy("gram", "print")
         .agg(F.any_value("piece").alias("piece"), F.min(F.struct("doc_id", "start")).alias("first"),
-             ((F.count("*") > 1) | F.any_value("loops")).alias("repeats"))
-        .select("gram", "print", "piece", "first.doc_id", "first.start", "repeats"),
-        "repeats",
+             (F.count("*") > 1).alias("repeats"), F.any_value("loops").alias("loops"))
+        .select("gram", "print", "piece", "first.doc_id", "first.start", "repeats", "loops")
     )
-    crowded = stored(strings.groupBy("gram").count().where(F.col("count") > max_strings).select("gram"), "repeats")
     runs = stored(
-        strings.join(crowded, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
-        .mapInArrow(_resolve, "gram long, print long, from long, upto long, first_doc long, first_start long")
-        .unionAll(_crowded_places(strings.join(crowded, "gram", "left_semi"))),
+        strings.repartition("gram").sortWithinPartitions("gram")
+        .mapInArrow(_resolve, "gram long, print long, from long, upto long, first_doc long, first_start long"),
         "repeats",
     )
     own = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") + F.col("from") == F.col("first_start"))

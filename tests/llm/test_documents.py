@@ -79,6 +79,28 @@ def test_repeats_are_cut_to_the_byte(spark, max_strings):
         assert got[i] == (len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_many_strings_around_one_passage(spark):
+    """Windows over the edges of a passage that thousands of documents share."""
+    r = random.Random(9)
+    passage = "".join(r.choice("abcdef ") for _ in range(140))
+    texts = ["".join(r.choices("xyz ", k=90)) + passage + "".join(r.choices("uvw ", k=90)) for _ in range(5000)]
+    seen, removed = set(), {}
+    for i, text in enumerate(texts):
+        repeated = [at for at in range(len(text) - 99) if text[at : at + 100] in seen]
+        seen.update(text[at : at + 100] for at in range(len(text) - 99))
+        removed[i] = len({b for at in repeated for b in range(at, at + 100)})
+    assert len(set(removed.values())) > 5
+    assert {x.doc_id: x.n_removed for x in repeats.remove_repeats(frame(spark, texts)).collect()} == removed
+
+
+def test_stretches_of_very_long_periodic_texts_are_bounded():
+    for text in (b"a" * 3_000_000, b"abcdefg" * 400_000):
+        gram, start, end, loops = repeats.stretches(text)
+        assert start[0] == 0 and end[-1] == len(text) - 99 and (start[1:] == end[:-1]).all()
+        assert (end - start).max() <= repeats.LONGEST and loops.mean() > 0.9
+        assert len({text[a : b + 99] for a, b in zip(start.tolist(), end.tolist(), strict=True)}) < 20
+
+
 def test_edit_distance_and_edited_items(spark):
     r = random.Random(5)
     for _ in range(200):
