@@ -8,6 +8,7 @@ as the vocabulary. Only the pairs of other groups are shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,16 +18,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsignal.llm.tables import stored
+from dropsignal.llm.tokens import PATTERN
 from dropsignal.workers import ship_package
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Texts are encoded together up to about this many characters.
 CHUNK_CHARS = 1 << 20
+# The fast encoder gives up on about a million spaces in a row; longer texts take the other.
+FAST_CHARS = 500_000
 # A pair with at least one in so many links is looked up in memory, any other by a join. So
 # at most this many pairs are in memory, and no key of the join holds a larger share.
 COMMON_PAIRS = 100_000
@@ -70,6 +75,7 @@ class Aligner:
         self.a_bytes = [b""] * (max(names.values()) + 1)
         for name, i in names.items():
             self.a_bytes[i] = bytes(symbols[c] for c in name) if all(c in symbols for c in name) else name.encode()
+        self._fast = self._fast_encoder(json.loads(files.a))
         single, whole = {}, {}
         self.b_bytes = []
         for i in range(self._b.get_piece_size()):
@@ -87,16 +93,31 @@ class Aligner:
         self.id_type = np.min_scalar_type(len(self.a_bytes))
         self.pair_type = np.min_scalar_type(len(self.a_bytes) * len(self.b_bytes))
 
+    def _fast_encoder(self, file: dict) -> tiktoken.Encoding | None:
+        """An encoder with the same results in a fifth of the time, for vocabularies whose ids
+        rise in the order of the merges and that cut texts in the usual way."""
+        names = self._a.get_vocab(with_added_tokens=False)
+        merged = [names["".join(m.split(" ") if isinstance(m, str) else m)] for m in file["model"]["merges"]]
+        usual = {"type": "ByteLevel", "use_regex": True}
+        if merged != sorted(merged) or file["normalizer"] or usual != {"use_regex": True} | {k: v for k, v in file["pre_tokenizer"].items() if k in usual}:
+            return None
+        special = {x["id"] for x in file["added_tokens"]}
+        ranks = {self.a_bytes[i]: i for i in names.values() if i not in special}
+        return tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_a(self, text: str) -> list[int]:
+        if self._fast and len(text) < FAST_CHARS:
+            return self._fast.encode_ordinary(text)
+        return self._a.encode(text, add_special_tokens=False).ids
+
     def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """One number for a pair of ids."""
         return a * len(self.b_bytes) + b
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of both for each text with a space before it; none if either loses bytes."""
-        ours = self._a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        theirs = self._b.encode(texts, num_threads=1)
-        for text, encoded, b in zip(texts, ours, theirs, strict=True):
-            a, data = encoded.ids, b" " + text.encode()
+        for text, b in zip(texts, self._b.encode(texts, num_threads=1), strict=True):
+            a, data = self._encode_a(" " + text), b" " + text.encode()
             if not text or b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
                 a = b = []
             yield np.array(a, np.int64), np.array(b, np.int64)
@@ -108,9 +129,12 @@ class Aligner:
             return [], a, a
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
         # Between two neighbouring ends, exactly one token of each overlaps.
-        ends = np.union1d(a_ends, b_ends)
-        a_at, b_at = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        closes = (a_ends[a_at] == ends) & (b_ends[b_at] == ends)
+        marks = np.zeros(a_ends[-1] + 1, np.uint8)
+        marks[a_ends] = 1
+        marks[b_ends] |= 2
+        marks = marks[marks > 0]
+        a_ends_here, b_ends_here, closes = marks & 1, marks >> 1, marks == 3
+        a_at, b_at = np.cumsum(a_ends_here, dtype=np.int64) - a_ends_here, np.cumsum(b_ends_here, dtype=np.int64) - b_ends_here
         opens = np.concatenate([[True], closes[:-1]])
         equal = opens & closes & (self.partner[a[a_at]] == b[b_at])
         groups = self._pair_names[a[a_at[closes]]]

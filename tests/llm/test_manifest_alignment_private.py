@@ -131,6 +131,16 @@ def test_alignment_joins_rare_pairs(spark, monkeypatch):
     assert alignment.align_documents(texts.where("false"), files).count() == 0
 
 
+def test_both_encoders_agree(monkeypatch):
+    tools = alignment.aligner(alignment.read_tokenizers())
+    assert tools._fast
+    texts = [t for t in ODD_TEXTS if t] + [" " * 1_200_000 + "x"]
+    texts += ["".join(f" {chr(c)}a1{chr(c)}{chr(c)}! " for c in range(at, at + 500)) for at in range(1, 0xD000, 500)]
+    fast = [tools._encode_a(t) for t in texts]
+    monkeypatch.setattr(alignment, "FAST_CHARS", 0)
+    assert fast == [tools._encode_a(t) for t in texts]
+
+
 # Plain forms of the four strict patterns.
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
