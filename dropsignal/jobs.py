@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dropsignal.keys import SNAPSHOT_DAY
 from dropsignal.operators import aggregates, cleaning
 from dropsignal.plans import panel as panel_plan
-from dropsignal.plans import prepare
+from dropsignal.plans import engagement, prepare
 from dropsignal.plans.snapshot import snapshot_features, write_snapshot_features
 from dropsignal.sources import csv
 from dropsignal.sources.tables import read_table, read_tables
@@ -510,6 +510,16 @@ def click_stream_activity_features(spark: SparkSession, data_dir: str) -> DataFr
     return clicks.current_activity_features(spark, out)
 
 
+def silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of a week or more without a click, kept by a streaming job over the click log."""
+    from dropsignal.streaming import clicks
+
+    enrolments = engagement.enrolment_days(*_t(spark, data_dir, "student_registration", "courses"))
+    out = new_run_dir(spark, "silent_spells")
+    clicks.stream_silent_spells(spark, data_dir, enrolments, out).awaitTermination()
+    return clicks.current_silent_spells(spark, enrolments, out)
+
+
 def submission_stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean scores kept by a streaming job over the submission files."""
     from dropsignal.streaming import clicks
@@ -521,6 +531,18 @@ def submission_stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFr
     return clicks.current_daily_scores(spark, out)
 
 
+# ---- engagement -----------------------------------------------------------------------
+
+def dropout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students registered, leaving and retained, per presentation and day."""
+    return engagement.dropout_curve(*_t(spark, data_dir, "student_registration"))
+
+
+def page_use_and_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors of each course page and their outcome beside the one their activity suggests."""
+    return engagement.page_use_and_outcome(*_t(spark, data_dir, "student_info", "student_vle"))
+
+
 # ---- CSV sources ----------------------------------------------------------------------
 
 def csv_scan_skip_bad(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,9 @@ _SQL_HOME = {
     "scaled_feature_rows": "dropsignal.operators",
     "sequence_tensors": "dropsignal.operators",
     "daily_clicks_any_day": "dropsignal.streaming",
+    "silent_spells": "dropsignal.streaming",
+    "dropout_curve": "dropsignal.plans",
+    "page_use_and_outcome": "dropsignal.plans",
 }
 
 
