@@ -4,14 +4,14 @@ A random walk over a text (the CGK embedding) turns edit distance into Hamming d
 two similar texts, read by the same walk, soon show the same words at the same steps.
 Item-sized windows of a document are looked up by the words at a few sampled steps, under
 as many walks and samples as the wanted recall takes. Every candidate is then verified by
-its exact edit distance, counted in words. Where walks do not reach that recall, every
-passage that shares a whole piece with the item is verified, which misses none.
+its exact edit distance, counted in words. Items of every length are found this way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from functools import lru_cache
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,16 @@ from dropsignal.workspace import new_run_dir
 
 SIMILARITY = 0.8
 RECALL = 0.95
-# Items searched for in one pass over the documents; bounds the index in memory.
-BLOCK_ITEMS = 5_000
-# Other items are always searched for without walks: shorter ones have too few steps to
-# sample, and longer ones would seldom be found.
-_MIN_WALKED_WORDS, _MAX_WALKED_WORDS = 8, 250
-# Edited copies tried for each length of items, to measure the recall.
-_TRIALS = 100
-# Steps sampled for one lookup, lookups that share a walk, and the most walks tried.
-_SAMPLED, _PER_WALK, _MAX_WALKS = 3, 4, 24
+# Words of the items searched for in one pass over the documents; bounds the index in memory.
+BLOCK_WORDS = 500_000
+# Shorter items are reported, but are no reason to drop a document.
+MIN_LEAK_WORDS = 8
+# Longer items are looked up by parts.
+PART_WORDS = 20
+# Edited copies tried for each length of parts, to measure the recall.
+_TRIALS = 400
+# Steps sampled for one lookup, and lookups that share a walk.
+_SAMPLED, _PER_WALK = 3, 4
 
 # ASCII capitals become small letters and ASCII punctuation becomes a space.
 _PLAIN = bytes(
@@ -70,183 +71,216 @@ def closest_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best
 
 
+@lru_cache(maxsize=4096)
+def _walk(number: int) -> tuple[np.ndarray, np.ndarray]:
+    """What decides the moves of a walk at each step, and which steps each of its lookups
+    samples, as shares of all steps."""
+    random = np.random.default_rng(number)
+    return random.integers(2**63, size=2 * PART_WORDS, dtype=np.uint64) * 2 + 1, random.random((_PER_WALK, _SAMPLED))
+
+
+def _keys(walk: int, words: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each lookup of a walk, the key of the window of ``length`` words at each start.
+
+    At each step the walk reads a word and then stays or moves on by one, as a hash of the
+    word and the step says. So two texts that differ by a word can fall into step again.
+    """
+    turns, shares = _walk(walk)
+    # A walk moves on at every second step, so it seldom leaves the window.
+    sampled = (shares * (length * 3 // 2)).astype(int)
+    keys = [np.full(len(starts), walk * _PER_WALK + k + 1, np.int64) for k in range(_PER_WALK)]
+    at = starts.copy()
+    for step in range(int(sampled.max()) + 1):
+        seen = words[at]
+        for k in np.nonzero(sampled == step)[0]:
+            keys[k] = (keys[k] + seen) * 0x2545F4914F6CDD1D
+            keys[k] ^= keys[k] >> 31
+        at += ((seen.astype(np.uint64) + 1) * turns[step] >> 63).astype(np.int64)
+    return keys
+
+
+def _grams(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    n = max(0, len(words) - size + 1)
+    value = np.zeros(n, np.int64)
+    for i in range(size):
+        value = (value + words[i : i + n]) * 0x2545F4914F6CDD1D
+        value ^= value >> 31
+    return value
+
+
+def _edited(words: list[int], edits: int, random: np.random.Generator) -> np.ndarray:
+    """The words after ``edits`` random changes. New words are ones that no item has."""
+    words = list(words)
+    for _ in range(edits):
+        at, kind = int(random.integers(len(words))), int(random.integers(3))
+        words[at : at + (kind != 0)] = [0] * (kind != 1)
+    return np.array(words, dtype=np.int32)
+
+
+def _laid_out(texts: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in one stream, each followed by ``gap`` words of no item, and their starts."""
+    space = np.zeros(gap, np.int32)
+    ends = np.cumsum([0, *(len(x) + gap for x in texts)])
+    return np.concatenate([space[:0], *(part for x in texts for part in (x, space))]), ends[:-1]
+
+
+class _Lookup:
+    """Integer keys with several rows each, kept as sorted arrays."""
+
+    def __init__(self, keys: np.ndarray, *columns: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.columns = keys[order], [c[order] for c in columns]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Position in ``keys`` of every row found, and the columns of these rows."""
+        first = np.searchsorted(self.keys, keys)
+        hit = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == keys)
+        first = first[hit]
+        n = np.searchsorted(self.keys, keys[hit], side="right") - first
+        rows = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+        return np.repeat(hit, n), *(c[rows] for c in self.columns)
+
+
 class ItemIndex:
-    """Lookup tables for one block of benchmark items."""
+    """Lookup tables for one block of benchmark items.
+
+    Items are looked up by parts of up to ``PART_WORDS`` words. In an edited copy, some part
+    has no more than its share of the edits, so long items are found as often as short ones.
+    """
 
     def __init__(self, items: list[tuple[int, bytes | None]], similarity: float = SIMILARITY, recall: float = RECALL):
         texts = [(i, words_of(t)) for i, t in items]
         texts = [(i, w) for i, w in texts if w]
-        vocabulary = sorted({w for _, words in texts for w in words})
         # 0 stands for every word that is in no item.
-        self.number = {w: n for n, w in enumerate(vocabulary, 1)}
+        self.number = {w: n for n, w in enumerate(sorted({w for _, words in texts for w in words}), 1)}
         self.items = [(i, np.array([self.number[w] for w in words], dtype=np.int32)) for i, words in texts]
         # 1 - 0.8 is slightly under 0.2 in floating point; the small addend makes up for it.
         self.edits = [int((1 - similarity) * len(x) + 1e-9) for _, x in self.items]
-        self.longest = max((len(x) + e for (_, x), e in zip(self.items, self.edits, strict=True)), default=0)
-        # Items of similar length share windows as long as the shortest of them.
-        self.classes: list[tuple[int, list[int]]] = []
-        for n in sorted(range(len(self.items)), key=lambda n: len(self.items[n][1])):
-            length = len(self.items[n][1])
-            if not self.classes or length > 1.25 * self.classes[-1][0]:
-                self.classes.append((length, []))
-            self.classes[-1][1].append(n)
-        # Pieces of each item, one more than its allowed edits: in any match, a piece is whole.
-        self.seeds: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        self.gap = max([2 * PART_WORDS, *(len(x) + e for (_, x), e in zip(self.items, self.edits, strict=True))])
+        # Parts by length: the item and the place in it; and the edits that a part may have.
+        parts: dict[int, list[tuple[int, int]]] = {}
+        self.shifts: dict[int, int] = {}
         for n, (_, words) in enumerate(self.items):
-            pieces = self.edits[n] + 1
-            size = min(len(words) // pieces, 6)
-            for at in range(0, pieces * (len(words) // pieces), len(words) // pieces):
-                key = int(_grams(words[at : at + size], size)[0])
-                self.seeds.setdefault(size, {}).setdefault(key, []).append((n, at))
-        self._draw_walks(recall)
-
-    def _draw_walks(self, recall: float) -> None:
-        """For each length of items, draw walks until edited copies are found as often as wanted.
-
-        Lengths for which the most walks do not suffice get none; ``exact`` has their items.
-        """
-        random = np.random.default_rng(0)
-        self.walks: list[np.ndarray] = []
-        self.samples: list[np.ndarray] = []
-        # Lookup tables by window length, one for each walk that the length uses.
-        self.tables: dict[int, list[dict[int, list[int]]]] = {length: [] for length, _ in self.classes}
-        self.salt = random.integers(1, 2**62, size=_SAMPLED, dtype=np.int64) | 1
-        open_ = {}
-        for length, members in self.classes:
-            if length < _MIN_WALKED_WORDS or len(self.items[members[-1]][1]) > _MAX_WALKED_WORDS:
-                continue
-            trials = random.choice(members, _TRIALS)
-            edited = [self._edited(n, random) for n in trials]
-            whole = self._laid_out([self.items[n][1] for n in members])
-            open_[length] = members, whole, trials, self._laid_out(edited), np.ones(_TRIALS, bool)
-        steps = 2 * max(open_, default=0)
-        while open_ and len(self.walks) < _MAX_WALKS:
-            self.walks.append(random.integers(2, size=(steps, len(self.number) + 1), dtype=np.int8))
-            # A window of n words is walked for 3n/2 steps, so its end is seldom reached.
-            self.samples.append(np.sort(random.random((_PER_WALK, _SAMPLED)), axis=1))
-            for length, (members, whole, trials, edited, missed) in list(open_.items()):
-                table: dict[int, list[int]] = {}
-                for keys in self._keys(len(self.walks) - 1, *whole, length):
-                    for n, key in zip(members, keys.tolist(), strict=True):
-                        table.setdefault(key, []).append(n)
-                self.tables[length].append(table)
-                for keys in self._keys(len(self.walks) - 1, *edited, length):
-                    missed &= [n not in table.get(key, ()) for n, key in zip(trials, keys.tolist(), strict=True)]
-                if missed.mean() <= 1 - recall:
-                    del open_[length]
-        for length in open_:
-            self.tables[length] = []
-        self.exact = {n for length, members in self.classes if not self.tables[length] for n in members}
-
-    def _edited(self, n: int, random: np.random.Generator) -> np.ndarray:
-        """An item's words after as many random edits as are allowed."""
-        words = self.items[n][1].tolist()
-        for _ in range(self.edits[n]):
-            at, kind = int(random.integers(len(words))), int(random.integers(3))
-            words[at : at + (kind != 0)] = [int(random.integers(len(self.number) + 1))] * (kind != 1)
-        return np.array(words, dtype=np.int32)
-
-    def _laid_out(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts in one stream with gaps between them, and where each starts."""
-        gap = np.zeros(self.longest, np.int32)
-        sizes = [len(x) + len(gap) for x in texts]
-        return np.concatenate([part for x in texts for part in (x, gap)]), np.cumsum([0, *sizes[:-1]])
-
-    def _keys(self, walk: int, words: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
-        """For each lookup of a walk, the key of the window of ``length`` words at each start."""
-        moves, steps = self.walks[walk], length * 3 // 2
-        sampled = (self.samples[walk] * steps).astype(int)
-        keys = [np.full(len(starts), k * 1_000_003 + length, np.int64) for k in range(_PER_WALK)]
-        at = starts.copy()
-        for step in range(int(sampled.max()) + 1):
-            seen = words[at]
-            for k, i in zip(*np.nonzero(sampled == step), strict=True):
-                keys[k] = (keys[k] ^ seen) * self.salt[i]
-                keys[k] ^= keys[k] >> 29
-            at += moves[step][seen]
+            count = -(-len(words) // PART_WORDS)
+            for a, b in pairwise(len(words) * k // count for k in range(count + 1)):
+                parts.setdefault(b - a, []).append((n, a))
+                self.shifts[b - a] = max(self.shifts.get(b - a, 0), self.edits[n] // count)
+        stream, firsts = _laid_out([x for _, x in self.items], self.gap)
+        self.parts: dict[int, _Lookup] = {}
+        self.walks: dict[int, int] = {}
+        seeds: dict[int, list[np.ndarray]] = {}
+        for length, places in sorted(parts.items()):
+            item, offset = np.array(places, dtype=np.int32).T
+            starts = firsts[item] + offset
+            keys = self._draw_walks(length, stream, starts, recall)
+            self.parts[length] = _Lookup(np.concatenate(keys), np.tile(item, len(keys)), np.tile(offset, len(keys)))
+            # With one piece more than edits, one of them is whole in any match.
+            step = length // (self.shifts[length] + 1)
+            grams = _grams(stream, step)
+            for at in range(0, step * (self.shifts[length] + 1), step):
+                found = np.unique(grams[starts + at])
+                seeds.setdefault(step, []).append(np.stack([found, np.full_like(found, length), np.full_like(found, at)]))
+        self.seeds = {size: _Lookup(*np.concatenate(found, axis=1)) for size, found in seeds.items()}
+
+    def _draw_walks(self, length: int, stream: np.ndarray, starts: np.ndarray, recall: float) -> list[np.ndarray]:
+        """The keys of all parts of one length, for as many walks as it takes to find edited
+        copies as often as wanted."""
+        random = np.random.default_rng(length)
+        tried = random.integers(len(starts), size=_TRIALS)
+        copies = [_edited(stream[s : s + length].tolist(), self.shifts[length], random) for s in starts[tried]]
+        edited, at = _laid_out(copies, self.gap)
+        missed, keys, walk = np.ones(_TRIALS, bool), [], 0
+        while missed.mean() > 1 - recall:
+            own = _keys(walk, stream, starts, length)
+            for mine, theirs in zip(own, _keys(walk, edited, at, length), strict=True):
+                missed &= mine[tried] != theirs
+            keys += own
+            walk += 1
+        self.walks[length] = walk
         return keys
 
-    def _windows(self, stream: np.ndarray) -> tuple[dict[int, np.ndarray], set[tuple[int, int]]]:
-        """Starts of the windows to look up, by window length; and for items searched for
-        without walks, where each may start.
+    def _windows(self, stream: np.ndarray) -> dict[int, np.ndarray]:
+        """Starts of the windows to look up, by their length.
 
-        Only windows that line up with a whole piece of some item can hold a match, so the
+        Only windows that line up with a whole piece of some part can hold a match, so the
         others are left out; this loses none.
         """
         starts: dict[int, list[np.ndarray]] = {}
-        direct: set[tuple[int, int]] = set()
-        window = {n: length for length, members in self.classes for n in members}
         for size, seeds in self.seeds.items():
             grams = _grams(stream, size)
-            filled = np.zeros(1 << 20, bool)
-            filled[np.fromiter(seeds, np.int64, len(seeds)) & 0xFFFFF] = True
-            for at in np.flatnonzero(filled[grams & 0xFFFFF]):
-                for n, offset in seeds.get(int(grams[at]), ()):
-                    if n in self.exact:
-                        direct.add((int(at) - offset, n))
-                        continue
-                    shift = self.edits[n]
-                    starts.setdefault(window[n], []).append(np.arange(at - offset - shift, at - offset + shift + 1))
-        return {n: (x := np.unique(np.concatenate(parts)))[x >= 0] for n, parts in starts.items()}, direct
+            filled = np.zeros(1 << 22, bool)
+            filled[seeds.keys & 0x3FFFFF] = True
+            near = np.flatnonzero(filled[grams & 0x3FFFFF])
+            hit, lengths, offsets = seeds.find(grams[near])
+            first = near[hit] - offsets
+            for length in np.unique(lengths).tolist():
+                shift = self.shifts[length]
+                around = first[lengths == length][:, None] + np.arange(-shift, shift + 1)
+                starts.setdefault(length, []).append(np.unique(around))
+        return {n: (x := np.unique(np.concatenate(found)))[x >= 0] for n, found in starts.items()}
+
+    def _candidates(self, stream: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items that may be in the stream: number, and the first and last place where one may start."""
+        found = [np.zeros((2, 0), np.int64)]
+        for length, starts in self._windows(stream).items():
+            for walk in range(self.walks[length]):
+                for keys in _keys(walk, stream, starts, length):
+                    hit, item, offset = self.parts[length].find(keys)
+                    found.append(np.unique(np.stack([item, starts[hit] - offset]), axis=1))
+        group: tuple[int, int, int] | None = None
+        for n, start in np.unique(np.concatenate(found, axis=1), axis=1).T.tolist():
+            if group and group[0] == n and start - group[1] <= self.edits[n]:
+                group = n, group[1], start
+                continue
+            if group:
+                yield group
+            group = n, start, start
+        if group:
+            yield group
 
     def search(self, texts: list[bytes | None]) -> Iterator[list[tuple[int, int, int, int]]]:
         """For each text, its matches: item id, first word, end word, edit distance."""
         if not self.items:
             yield from ([] for _ in texts)
             return
-        gap = np.zeros(self.longest, np.int32)
-        parts, firsts, at = [], [], 0
-        for text in texts:
-            words = words_of(text)
-            parts += [np.fromiter(map(self.number.get, words, repeat(0)), np.int32, len(words)), gap]
-            firsts.append(at)
-            at += len(words) + len(gap)
-        stream = np.concatenate([*parts, gap]) if parts else gap
-        windows, candidates = self._windows(stream)
-        for length, starts in windows.items():
-            for walk, table in enumerate(self.tables[length]):
-                filled = np.fromiter(table, np.int64, len(table))
-                for keys in self._keys(walk, stream, starts, length):
-                    for hit in np.flatnonzero(np.isin(keys, filled)):
-                        candidates.update((int(starts[hit]), n) for n in table[int(keys[hit])])
-        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        numbers = [np.fromiter(map(self.number.get, words, repeat(0)), np.int32, len(words)) for words in map(words_of, texts)]
+        # One text more, so that walks at the end of the last one find words to read.
+        stream, firsts = _laid_out([*numbers, np.zeros(0, np.int32)], self.gap)
+        found: list[tuple[int, int, int, int]] = []
         covered: dict[int, int] = {}
-        for start, n in sorted(candidates):
+        for n, start, last in self._candidates(stream):
             item_id, words = self.items[n]
             edits = self.edits[n]
-            if start < covered.get(n, start):
+            if last < covered.get(n, last):
                 continue
             low = max(0, start - edits)
-            distance, end = closest_passage(words, stream[low : start + len(words) + 2 * edits])
+            distance, end = closest_passage(words, stream[low : max(0, last) + len(words) + 2 * edits])
             if distance <= edits:
-                found[low + end, n] = (item_id, max(low, low + end - len(words)), distance)
+                found.append((low + end, item_id, max(low, low + end - len(words)), distance))
                 covered[n] = low + end - edits
         matches: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
-        for (end, _), (item_id, start, distance) in sorted(found.items()):
+        for end, item_id, start, distance in sorted(found):
             text = int(np.searchsorted(firsts, end - 1, side="right")) - 1
-            first = firsts[text]
+            first = int(firsts[text])
             matches[text].append((item_id, max(0, start - first), end - first, distance))
         yield from matches
 
 
-def _grams(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words."""
-    n = max(0, len(words) - size + 1)
-    value = np.zeros(n, np.int64)
-    for i in range(size):
-        value = (value + words[i : i + n]) * 0x2545F4914F6CDD1D
-        value ^= value >> 31
-    return value
-
-
-def item_blocks(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> Iterator[list[tuple[int, bytes | None]]]:
-    """The rows of ``benchmark`` (``item_id``, ``text``), ``block_items`` at a time."""
-    block = []
+def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS, min_words: int = 1) -> Iterator[list[tuple[int, bytes | None]]]:
+    """The rows of ``benchmark`` (``item_id``, ``text``) with at least ``min_words`` words,
+    some ``block_words`` words at a time."""
+    block, size = [], 0
     for row in benchmark.select("item_id", F.encode("text", "UTF-8").alias("text")).orderBy("item_id", "text").toLocalIterator():
-        block.append((row.item_id, row.text and bytes(row.text)))
-        if len(block) == block_items:
+        text = bytes(row.text or b"")
+        words = len(words_of(text))
+        if words < min_words:
+            continue
+        block.append((row.item_id, text))
+        size += words
+        if size >= block_words:
             yield block
-            block = []
+            block, size = [], 0
     if block:
         yield block
 
@@ -269,7 +303,7 @@ def benchmark_matches(text: Column, index: ItemIndex) -> Column:
     return run(text)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document and benchmark passage in it: ``doc_id`` and the passage.
 
     Each block of items is searched for in a pass of its own, and its matches are written
@@ -284,18 +318,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
 
     none = found(F.array().cast(_MATCHES))
     none.limit(0).write.parquet(path)
-    for block in item_blocks(benchmark, block_items):
+    for block in item_blocks(benchmark, block_words):
         found(benchmark_matches(F.col("text"), ItemIndex(block))).write.mode("append").parquet(path)
     return spark.read.schema(none.schema).parquet(path)
 
 
-def without_matches(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def without_matches(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS, min_words: int = MIN_LEAK_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of the benchmark.
 
-    With several blocks of items, what each leaves is written before the next is indexed.
+    Items of under ``min_words`` words drop no document, since any text may use their words
+    by chance. With several blocks of items, what each leaves is written before the next is
+    indexed. Repeated rows are judged alike.
     """
     ship_package(docs.sparkSession)
-    blocks = item_blocks(benchmark, block_items)
+    blocks = item_blocks(benchmark, block_words, min_words)
     block = next(blocks, None)
     while block:
         docs = docs.where(F.size(benchmark_matches(F.col("text"), ItemIndex(block))) == 0)

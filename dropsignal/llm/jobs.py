@@ -60,12 +60,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document, by a model that saw no label of the held-out fold."""
+    """Toxicity of every document, by a model that saw no label of the held-out fold, and the
+    places of the sentences that are toxic by themselves."""
     docs = read_table(spark, folder, "documents")
     model = toxicity.train_beside_held_out(docs, read_table(spark, folder, "labels"))
-    return docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
-                       toxicity.toxicity(F.col("text"), model).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    judged = docs.select("doc_id", toxicity.explained_toxicity(F.col("text"), model).alias("found"))
+    return judged.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "found.score",
+                         (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                         F.col("found.sentences").alias("toxic_sentences"))
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,8 @@ class ToxicityModel:
         """(start, end, probability) of every sentence with a word that the model knows."""
         found, start = [], 0
         text = text or ""
+        if self.weights.keys().isdisjoint(_WORD.findall(text.lower())):
+            return found
         for end in [*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]:
             known = self.weights.keys() & set(_WORD.findall(text[start:end].lower()))
             if known:
@@ -52,14 +54,17 @@ class ToxicityModel:
             start = end
         return found
 
-    def score(self, text: str | None) -> float:
-        """The document's probability. Empty and null texts have only the leak."""
+    def combined(self, sentences: list[tuple[int, int, float]]) -> float:
+        """The probability of a document with these sentences. Without any, only the leak is left."""
         clean = 1 - self.leak
-        if text and not self.weights.keys().isdisjoint(_WORD.findall(text.lower())):
-            for _, _, p in self.sentence_scores(text):
-                clean *= 1 - p
+        for _, _, p in sentences:
+            clean *= 1 - p
         return 1 - clean
 
+    def score(self, text: str | None) -> float:
+        """The document's probability. Empty and null texts have only the leak."""
+        return self.combined(self.sentence_scores(text))
+
 
 def _fit(
     bags: list[list[list[int]]], labels: np.ndarray, counts: np.ndarray, words: list[str], rounds: int = 400
@@ -193,14 +198,20 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return run(text)
 
 
-def toxic_sentences(text: Column, model: ToxicityModel, threshold: float = 0.5) -> Column:
-    """Character spans and probabilities of the sentences at or above ``threshold``."""
+def explained_toxicity(text: Column, model: ToxicityModel, threshold: float = 0.5) -> Column:
+    """A struct of the ``score`` as :func:`toxicity` gives it, and the ``sentences`` at or above
+    ``threshold``: an array of character offsets ``start`` and ``end`` and the sentence's ``score``.
+
+    Null and empty texts have no sentences. Whole texts are read, however long.
+    """
+    places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
-    @F.arrow_udf("array<struct<start:int,end:int,score:double>>")
+    @F.arrow_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
     def run(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
-        return pa.array([[{"start": a, "end": b, "score": p} for a, b, p in model.sentence_scores(t.as_py()) if p >= threshold]
-                         for t in texts], kind)
+        found = [model.sentence_scores(t.as_py()) for t in texts]
+        scores = pa.array(map(model.combined, found), pa.float64())
+        toxic = [[dict(zip(("start", "end", "score"), s, strict=True)) for s in doc if s[2] >= threshold] for doc in found]
+        return pa.StructArray.from_arrays([scores, pa.array(toxic, places)], ["score", "sentences"])
 
     return run(text)
 

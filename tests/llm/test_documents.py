@@ -4,6 +4,7 @@ import gc
 import hashlib
 import itertools
 import random
+import tracemalloc
 import weakref
 import zlib
 
@@ -157,9 +158,9 @@ def test_one_block_of_items_is_indexed_at_a_time(spark, monkeypatch):
     items = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(5)]
     docs = frame(spark, [*items, items[0] + " and " + items[4], "clean", None])
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
-    found = decontaminate.contaminated(docs, benchmark, 2).collect()
+    found = decontaminate.contaminated(docs, benchmark, 24).collect()
     assert sorted((x.doc_id, x.item_id) for x in found) == [*((i, i) for i in range(5)), (5, 0), (5, 4)]
-    assert sorted(x.doc_id for x in decontaminate.without_matches(docs, benchmark, 2).collect()) == [6, 7]
+    assert sorted(x.doc_id for x in decontaminate.without_matches(docs, benchmark, 24).collect()) == [6, 7]
     assert len(most) == 6 and max(most) == 1
 
 
@@ -170,9 +171,50 @@ def test_short_items_are_found():
     assert [{(m[0], m[3]) for m in x} for x in found] == [{(0, 0), (1, 0)}, set(), {(2, 1)}, set(), {(0, 0)}, set()]
 
 
-def test_long_items_are_found_as_often_as_short_ones():
-    r = random.Random(10)
-    items = [[b"w%d" % r.randrange(3000) for _ in range(size)] for size in (240, 500) for _ in range(20)]
+def test_short_items_drop_no_documents(spark):
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "one two three four five six seven eight")], "item_id long, text string")
+    docs = frame(spark, ["yes, of course", "one two three four 5 six seven eight yes", None, "clean"])
+    assert [(x.doc_id, x.item_id) for x in decontaminate.contaminated(docs, benchmark).orderBy("doc_id", "item_id").collect()] == [(0, 1), (1, 1), (1, 2)]
+    assert sorted(x.doc_id for x in decontaminate.without_matches(docs, benchmark).collect()) == [0, 2, 3]
+
+
+def test_a_large_index_stays_small():
+    r = random.Random(12)
+    items = [(i, b" ".join(b"w%d" % r.randrange(30_000) for _ in range(40))) for i in range(5000)]
+    tracemalloc.start()
+    index = decontaminate.ItemIndex(items)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100_000_000 and [m[0] for m in next(index.search([items[77][1]]))] == [77]
+
+
+def test_passages_match_an_exhaustive_search():
+    """Every item against every document by its full edit distance, over a few common words."""
+    r = random.Random(13)
+    words = [b"w%d" % i for i in range(40)]
+    items = [r.choices(words, k=r.randrange(1, 45)) for _ in range(60)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(r.randrange(len(item) // 4 + 1)):
+            copy[r.randrange(len(copy))] = r.choice(words)
+        texts.append(r.choices(words, k=30) + copy + r.choices(words, k=30))
+    number = {w: i for i, w in enumerate(words)}
+    near = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            distance, _ = decontaminate.closest_passage(np.array([number[w] for w in item]), np.array([number[w] for w in text]))
+            if 5 * distance <= len(item):
+                near.add((d, i))
+    found = decontaminate.ItemIndex([(i, b" ".join(item)) for i, item in enumerate(items)]).search([b" ".join(t) for t in texts])
+    got = {(d, m[0]) for d, matches in enumerate(found) for m in matches}
+    assert got <= near and len(got) >= 0.95 * len(near)
+
+
+@pytest.mark.parametrize("size", [5, 7, 10, 20, 21, 59, 240, 500])
+def test_items_of_every_length_are_found(size):
+    r = random.Random(size)
+    items = [[b"w%d" % r.randrange(3000) for _ in range(size)] for _ in range(100)]
     edited = []
     for item in items:
         copy = list(item)
@@ -181,8 +223,7 @@ def test_long_items_are_found_as_often_as_short_ones():
             copy[at : at + (kind != 0)] = [b"w%d" % r.randrange(3000)] * (kind != 1)
         edited.append(b"before " + b" ".join(copy) + b" after")
     found = list(decontaminate.ItemIndex([(i, b" ".join(item)) for i, item in enumerate(items)]).search(edited))
-    assert sum(any(m[0] == i for m in found[i]) for i in range(20)) >= 18
-    assert all([m[0] for m in found[i]] == [i] for i in range(20, 40))
+    assert sum(any(m[0] == i for m in found[i]) for i in range(100)) >= 95
 
 
 def test_quality_measures(spark):
@@ -251,6 +292,12 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     start, end, _ = max(model.sentence_scores(texts[0]), key=lambda s: s[2])
     assert "blarg" in texts[0][start:end] or "snork" in texts[0][start:end]
     scores = docs.select(toxicity.toxicity(F.col("text"), model).alias("s")).collect()
+    found = docs.select("text", toxicity.explained_toxicity(F.col("text"), model).alias("x")).collect()
+    assert [x.x.score for x in found] == [x.s for x in scores] and found[-1].x.sentences == found[-2].x.sentences == []
+    for row in found[: len(labels)]:
+        sentences = [row.text[s.start : s.end] for s in row.x.sentences]
+        assert len(sentences) == ("blarg" in row.text or "snork" in row.text)
+        assert all("blarg" in s or "snork" in s for s in sentences)
     assert all(0 <= x.s <= 1 for x in scores) and scores[-1].s < 0.5
     assert toxicity.train(docs, marks.where("false")).score("anything") == 0
 
