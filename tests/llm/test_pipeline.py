@@ -1,5 +1,6 @@
 """The pipeline over tables with nulls, repeated rows and columns of clashing names."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -29,3 +30,14 @@ def test_pipeline_over_no_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder) if stage is corpus_pipeline.shard else stage(spark, docs, folder).select(docs.columns)
     assert docs.count() == 0
+
+
+def test_pipeline_leaves_only_its_result(spark, data_root):
+    def tables():
+        root = spark.conf.get("spark.checkpoint.dir")
+        return {os.path.dirname(f) for f in glob.glob(f"{root}/**/*.parquet", recursive=True)}
+
+    before = tables()
+    out = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
+    assert out.count() > 0
+    assert tables() - before == {os.path.dirname(f.removeprefix("file://")) for f in out.inputFiles()}
