@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dropsignal.llm import decontaminate, mixing, sharding, simhash, toxicity
 from dropsignal.llm.jobs import MAX_BITS, SHARDS, SHINGLE_WORDS
-from dropsignal.llm.tables import read_table, stored
+from dropsignal.llm.tables import delete_table, read_table, stored, temporary_tables, written
+from dropsignal.workspace import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark. Null and empty texts stay."""
+    """Documents that hold no passage of the benchmark. Null and empty texts stay.
+
+    Benchmark items of a few words drop no document: any text may use them by chance.
+    """
     return decontaminate.without_matches(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -68,8 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to ``documents`` and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply every stage to ``documents`` and return the last one's result.
+
+    What a stage needs only for itself is deleted once its result is written, and that result
+    once the next stage's is.
+    """
+    docs, former = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline/{name.replace(' ', '-')}")
+        path = new_run_dir(spark, f"pipeline/{name.replace(' ', '-')}")
+        with temporary_tables(spark):
+            docs = written(stage(spark, docs, sf_dir), path)
+        if former:
+            delete_table(spark, former)
+        former = path
     return docs
