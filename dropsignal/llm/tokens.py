@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,10 @@ from dropsignal.workers import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 RULES = ("most", "start")
+# White space as the pattern above understands it, and the length from which a run of it is
+# encoded by itself: the encoder's search gives up on about a million in a row.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = 100_000
 
 
 @lru_cache(maxsize=2)
@@ -35,6 +40,20 @@ def _encoder(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str, long_space: int = LONG_SPACE) -> np.ndarray:
+    """Token ids of a text, however much white space it has in a row."""
+    if len(text) < long_space:  # too short for such a run
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    parts, at = [], 0
+    for run in re.finditer(f"(?<!{_SPACE}){_SPACE}{{{long_space},}}", text):
+        # The pattern takes a run as one piece, but leaves its last character to what follows.
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def owners(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
     """For each token the number of its section, and whether it crosses a border.
 
@@ -79,7 +98,7 @@ def section_tokens(text: Column, vocabulary: bytes, rule: str = "most") -> Colum
         if not text:
             return [(0, 0, 0, 0)]
         ends = np.array(line_sections(text))
-        places = np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
+        places = np.cumsum(lengths[encode(encoding, text)])
         owner, crossing = owners(places, ends, rule)
         tokens = np.bincount(owner, minlength=len(ends)).tolist()
         crossed = np.bincount(owner[crossing], minlength=len(ends)).tolist()

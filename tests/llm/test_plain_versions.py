@@ -89,3 +89,14 @@ def test_captures_match_a_search_of_all_entries(spark):
     assert len(set(got.values())) > 10
     none = spark.createDataFrame([], "domain string, verdict string, listed_on date")
     assert url_lists.judge_captures(rows.where("false"), none).count() == 0
+
+
+def test_long_white_space_is_encoded_like_any_other():
+    r = random.Random(4)
+    vocabulary = tokens.read_vocabulary()
+    encoding, lengths = tokens._encoder(vocabulary)
+    for _ in range(300):
+        text = "".join(r.choice([" ", "\n", "　", "\x1f", "a", "é", "1", "!"]) * r.randrange(1, 6) for _ in range(12))
+        assert tokens.encode(encoding, text, 3).tolist() == encoding.encode(text)
+    text = "word" + " " * 2_000_000 + "end"
+    assert lengths[tokens.encode(encoding, text)].sum() == len(text)
