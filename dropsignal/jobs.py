@@ -315,6 +315,23 @@ def term_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.term_backtest(spark, data_dir)
 
 
+def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree depth and leaf size chosen by cross-validation, and the chosen forest's test quality."""
+    from dropsignal.plans import forest_trials
+
+    run_dir = new_run_dir(spark, "forest_tuning")
+    si, snap = _snapshot_and_info(spark, data_dir)
+    return forest_trials.forest_tuning(spark, si, write_snapshot_features(snap, f"{run_dir}/features"), run_dir)
+
+
+def withdrawal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who will withdraw within 30 days, forecast on five days of the course."""
+    from dropsignal.plans import withdrawal
+
+    tables = read_tables(spark, data_dir) | {"student_registration": read_table(spark, data_dir, "student_registration")}
+    return withdrawal.withdrawal_forecast(spark, tables, new_run_dir(spark, "withdrawal_forecast"))
+
+
 def score_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, then score with what was saved every enrolment outside
     the training cohort, finished or in progress."""
@@ -386,17 +403,43 @@ def forest_report_still_registered(spark: SparkSession, data_dir: str) -> DataFr
     return monitoring.metrics_still_registered(predictions, reg, SNAPSHOT_DAY)
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest and sequence model metrics over the same test enrolments, with class agreement."""
+def _common_test_rows(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """Train both models and write their predictions for the enrolments both were tested on."""
     from dropsignal.plans import forest, monitoring
     from dropsignal.plans import sequence_model as sm
 
     forest_predictions = forest.run_forest(spark, data_dir).predictions
     run = sm.run_sequence_model(spark, data_dir)
     # The common rows feed several metric jobs: write them once.
-    path = f"{new_run_dir(spark, 'model_comparison')}/common_test_rows"
+    path = f"{run_dir}/common_test_rows"
     monitoring.common_test_rows(forest_predictions, sm.predictions(spark, run)).write.parquet(path)
-    return monitoring.compare_models(spark.read.parquet(path))
+    return spark.read.parquet(path)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest and sequence model metrics over the same test enrolments, with class agreement."""
+    from dropsignal.plans import monitoring
+
+    return monitoring.compare_models(_common_test_rows(spark, data_dir, new_run_dir(spark, "model_comparison")))
+
+
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for both models' test metrics and for their differences."""
+    from dropsignal.operators import bootstrap
+
+    run_dir = new_run_dir(spark, "metric_intervals")
+    common = _common_test_rows(spark, data_dir, run_dir)
+    bootstrap.draw_students(common, {"forest": "p_first", "sequence": "p_second"}).write.parquet(f"{run_dir}/drawn")
+    return bootstrap.metric_intervals(spark.read.parquet(f"{run_dir}/drawn"), "forest", "sequence")
+
+
+def fairness_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's errors per background, with and without seeing the background."""
+    from dropsignal.plans import forest_trials
+
+    run_dir = new_run_dir(spark, "fairness_by_background")
+    si, snap = _snapshot_and_info(spark, data_dir)
+    return forest_trials.fairness_by_background(spark, si, write_snapshot_features(snap, f"{run_dir}/features"), run_dir)
 
 
 # ---- sequence preparation ----------------------------------------------------------

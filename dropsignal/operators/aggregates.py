@@ -7,6 +7,8 @@ map task and day to its reducer. Filters on the day column reach the Parquet sca
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,30 @@ def activity_features(student_vle: DataFrame, day: int = SNAPSHOT_DAY) -> DataFr
     )
 
 
+def activity_features_by_day(student_vle: DataFrame, days: Sequence[int]) -> DataFrame:
+    """:func:`activity_features` as of each of ``days``, in column ``snapshot_day``, from one
+    scan of the click log. Keys without a click before a day have zeros there."""
+
+    def as_of(day: int) -> list[Column]:
+        early = F.col("date") < day
+        return [
+            F.coalesce(F.sum(F.when(early, F.col("sum_click"))), F.lit(0)).cast("bigint").alias(f"clicks_{day}"),
+            F.size(F.collect_set(F.when(early, F.col("id_site")))).cast("bigint").alias(f"sites_{day}"),
+            F.size(F.collect_set(F.when(early, F.col("date")))).cast("bigint").alias(f"days_{day}"),
+        ]
+
+    per_key = student_vle.where(F.col("date") < max(days)).groupBy(*ENROLMENT_KEY).agg(*[c for day in days for c in as_of(day)])
+    return per_key.select(*ENROLMENT_KEY, F.inline(F.array(*[
+        F.struct(
+            F.lit(day).alias("snapshot_day"),
+            F.col(f"clicks_{day}").alias("total_clicks_early"),
+            F.col(f"sites_{day}").alias("distinct_clicks_early"),
+            F.col(f"days_{day}").alias("days_active_early"),
+        )
+        for day in days
+    ])))
+
+
 def approx_activity_features(student_vle: DataFrame, day: int = SNAPSHOT_DAY) -> DataFrame:
     """As :func:`activity_features`, with sketches for the distinct counts.
 
@@ -60,6 +86,18 @@ def assessment_features(student_assessment: DataFrame, assessments: DataFrame, d
     )
 
 
+def assessment_features_by_day(student_assessment: DataFrame, assessments: DataFrame, days: Sequence[int]) -> DataFrame:
+    """:func:`assessment_features` as of each of ``days``, in column ``snapshot_day``."""
+    known_from = F.greatest("deadline", "date_submitted")
+    counting = F.filter(F.array(*[F.lit(day) for day in days]), lambda day: known_from < day)
+    return (
+        early_submissions(student_assessment, assessments, max(days))
+        .select(*ENROLMENT_KEY, "score_num", F.explode(counting).alias("snapshot_day"))
+        .groupBy(*ENROLMENT_KEY, "snapshot_day")
+        .agg(F.avg("score_num").alias("avg_score_early"), F.count(F.lit(1)).cast("bigint").alias("num_assess_submitted_early"))
+    )
+
+
 def daily_clicks(student_vle: DataFrame, day: int = SNAPSHOT_DAY, first_day: int | None = None) -> DataFrame:
     """Clicks per enrolment key and course day, up to and including ``day``.
 

@@ -97,18 +97,25 @@ def score_counts(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFr
     )
 
 
-def cumulative_below(counts: DataFrame) -> DataFrame:
-    """Adds ``pos_below``/``neg_below``: rows with a strictly lower score.
+def with_score_range(counts: DataFrame) -> DataFrame:
+    """Adds ``_range``: one of about as many ranges of ``score`` as there are shuffle partitions.
 
-    The scores are cut into ranges at quantiles, found once and then part of the plan,
-    so every use of the result agrees on them. Running sums are taken inside each range
-    (a window per range) and the totals of all lower ranges, a table of one row per
-    range, are added on.
+    The ranges are cut at quantiles, found once and then part of the plan, so every use of
+    the result agrees on them.
     """
     ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(counts.approxQuantile("score", [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
     splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep").transform(counts)
+    return Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep").transform(counts)
+
+
+def cumulative_below(counts: DataFrame) -> DataFrame:
+    """Adds ``pos_below``/``neg_below``: rows with a strictly lower score.
+
+    Running sums are taken inside each score range (a window per range) and the totals of
+    all lower ranges, a table of one row per range, are added on.
+    """
+    ranged = with_score_range(counts)
     inside = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*",

@@ -66,50 +66,50 @@ class ForestRun:
         return self.scaled.where(F.col("cohort") == "test")
 
 
-def scaled_rows(snapshot: DataFrame, feats: ForestFeatures, stats: ScalerStats, split: Column | None = None) -> DataFrame:
-    """Rows of both cohorts with their standardised feature array ``x``."""
-    wide = feats.wide(snapshot.withColumn("cohort", cohort() if split is None else split), ["cohort"]).where(F.col("cohort").isNotNull())
-    return wide.select(*ENROLMENT_KEY, "cohort", "is_at_risk", scale_array_column("raw", stats).alias("x"))
+@dataclass
+class PreparedRows:
+    """Rows ready for a forest, and what was fitted on the training rows to make them."""
 
+    feats: ForestFeatures
+    stats: ScalerStats
+    weights: dict[int, float]
+    scaled: DataFrame  # key, cohort, is_at_risk, kept columns, x (array<double>)
 
-def train_forest(
-    spark: SparkSession,
-    student_info: DataFrame,
-    snapshot: DataFrame,
-    run_dir: str | None = None,
-    num_trees: int = NUM_TREES,
-    seed: int = SEED,
-    max_depth: int = MAX_DEPTH,
-    split: Column | None = None,
-) -> ForestRun:
-    """Fit levels, scaler and class weights on the training cohort, train the forest,
-    save it, and score the test cohort. Returns the run with written tables.
 
-    ``split`` says which rows are 'train' and which 'test'; rows where it is null are left
-    out. By default it is the cohort of the presentation's year.
-    """
-    ensure_checkpoint_dir(spark)
-    run_dir = run_dir or new_run_dir(spark, "forest")
-    levels = fit_levels(student_info)
-    feats = ForestFeatures(levels)
-    train_wide = feats.wide(snapshot.where((cohort() if split is None else split) == "train"))
+def prepare_rows(
+    spark: SparkSession, snapshot: DataFrame, feats: ForestFeatures, run_dir: str, split: Column | None = None, keep: list[str] | None = None
+) -> PreparedRows:
+    """Fit scaler and class weights on the training rows, and write the standardised rows
+    of both cohorts, with the columns ``keep``, under ``run_dir``."""
+    side = cohort() if split is None else split
+    train_wide = feats.wide(snapshot.where(side == "train"))
     stats = standard_scale(train_wide, feats.names)
-    save_preparation(spark, f"{run_dir}/preparation", levels, stats)
+    save_preparation(spark, f"{run_dir}/preparation", feats.levels, stats)
     weights = {int(r["is_at_risk"]): float(r["weight"]) for r in class_weights(train_wide).collect()}
     if not weights:
         raise ValueError("the training cohort has no labelled rows")
 
     # The scaled rows are written once and read back: the fit makes many passes and
     # a lost executor then recomputes from this table, not from the raw click log.
+    keep = keep or []
+    wide = feats.wide(snapshot.withColumn("cohort", side), ["cohort", *keep]).where(F.col("cohort").isNotNull())
     scaled_path = f"{run_dir}/scaled_rows"
-    scaled_rows(snapshot, feats, stats, split).write.parquet(scaled_path)
-    scaled = spark.read.parquet(scaled_path)
+    wide.select(*ENROLMENT_KEY, "cohort", "is_at_risk", *keep, scale_array_column("raw", stats).alias("x")).write.parquet(scaled_path)
+    return PreparedRows(feats, stats, weights, spark.read.parquet(scaled_path))
 
+
+def grow_forest(
+    rows: PreparedRows, num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int = MAX_DEPTH, min_leaf_rows: int = 1
+) -> RandomForestClassificationModel:
+    """A class-balanced forest of the training rows. If they hold one label only, that
+    label is everyone's prediction."""
     weight = F.lit(0.0)
-    for label, w in weights.items():
+    for label, w in rows.weights.items():
         weight = F.when(F.col("is_at_risk") == label, F.lit(w)).otherwise(weight)
-    train = scaled.where(F.col("cohort") == "train").select(
-        F.col("is_at_risk").cast("double").alias("label"), array_to_vector("x").alias("features"), weight.alias("weight")
+    # Naming both classes keeps the forest binary when only one of them occurs.
+    classes = {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}}
+    train = rows.scaled.where(F.col("cohort") == "train").select(
+        F.col("is_at_risk").cast("double").alias("label", metadata=classes), array_to_vector("x").alias("features"), weight.alias("weight")
     )
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -118,6 +118,7 @@ def train_forest(
         numTrees=num_trees,
         seed=seed,
         maxDepth=max_depth,
+        minInstancesPerNode=min_leaf_rows,
         maxBins=MAX_BINS,
         featureSubsetStrategy="sqrt",
         impurity="gini",
@@ -129,17 +130,46 @@ def train_forest(
         cacheNodeIds=True,
         checkpointInterval=10,
     )
-    model = forest.fit(train)
+    return forest.fit(train)
+
+
+def score_test_rows(model: RandomForestClassificationModel, rows: PreparedRows) -> DataFrame:
+    """The test rows with their probability ``p`` of label 1 and predicted class."""
+    test = rows.scaled.where(F.col("cohort") == "test").drop("cohort").withColumn("features", array_to_vector("x"))
+    scored = model.transform(test).withColumn("p", vector_to_array("probability")[1])
+    return scored.drop("features", "rawPrediction", "probability", "prediction").withColumn("predicted", predicted_class("p"))
+
+
+def train_forest(
+    spark: SparkSession,
+    student_info: DataFrame,
+    snapshot: DataFrame,
+    run_dir: str | None = None,
+    num_trees: int = NUM_TREES,
+    seed: int = SEED,
+    max_depth: int = MAX_DEPTH,
+    split: Column | None = None,
+    min_leaf_rows: int = 1,
+    feats: ForestFeatures | None = None,
+    keep: list[str] | None = None,
+) -> ForestRun:
+    """Fit levels, scaler and class weights on the training cohort, train the forest,
+    save it, and score the test cohort. Returns the run with written tables.
+
+    ``split`` says which rows are 'train' and which 'test'; rows where it is null are left
+    out. By default it is the cohort of the presentation's year. ``feats`` replaces the
+    usual features, and the columns ``keep`` stay beside the predictions.
+    """
+    ensure_checkpoint_dir(spark)
+    run_dir = run_dir or new_run_dir(spark, "forest")
+    rows = prepare_rows(spark, snapshot, feats or ForestFeatures(fit_levels(student_info)), run_dir, split, keep)
+    model = grow_forest(rows, num_trees, seed, max_depth, min_leaf_rows)
     model_path = f"{run_dir}/model"
     model.write().save(model_path)
-
-    test = scaled.where(F.col("cohort") == "test").select(*ENROLMENT_KEY, "is_at_risk", "x", array_to_vector("x").alias("features"))
-    scored = model.transform(test).select(
-        *ENROLMENT_KEY, "is_at_risk", "x", vector_to_array("probability")[1].alias("p")
-    ).withColumn("predicted", predicted_class("p"))
     pred_path = f"{run_dir}/test_predictions"
-    scored.write.parquet(pred_path)
-    return ForestRun(run_dir, feats.names, levels, stats, weights, model, model_path, scaled, spark.read.parquet(pred_path))
+    score_test_rows(model, rows).write.parquet(pred_path)
+    scored = spark.read.parquet(pred_path)
+    return ForestRun(run_dir, rows.feats.names, rows.feats.levels, rows.stats, rows.weights, model, model_path, rows.scaled, scored)
 
 
 def run_forest(spark: SparkSession, data_dir: str, day: int = SNAPSHOT_DAY, **kw) -> ForestRun:

@@ -151,13 +151,14 @@ class ForestFeatures:
     """
 
     levels: OneHotLevels
+    numeric: tuple[str, ...] = tuple(NUMERIC_FEATURES)
 
     @property
     def names(self) -> list[str]:
-        return [*NUMERIC_FEATURES, *self.levels.names]
+        return [*self.numeric, *self.levels.names]
 
     def raw(self) -> F.Column:
-        return F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES], *self.levels.expressions())
+        return F.array(*[F.col(c).cast("double") for c in self.numeric], *self.levels.expressions())
 
     def wide(self, snapshot: DataFrame, extra: list[str] | None = None) -> DataFrame:
         """Snapshot rows as key, label, ``extra`` and the ``raw`` feature array."""

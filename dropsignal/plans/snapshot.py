@@ -8,6 +8,8 @@ the enrolment key, so the two left joins only shuffle the enrolment table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,17 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def assemble_snapshot(labelled: DataFrame, activity: DataFrame, assessment: DataFrame) -> DataFrame:
-    """Join per-enrolment aggregates onto labelled enrolments and clean the result.
+def assemble_snapshot(
+    labelled: DataFrame, activity: DataFrame, assessment: DataFrame, key: Sequence[str] = tuple(ENROLMENT_KEY)
+) -> DataFrame:
+    """Join aggregates per ``key`` onto labelled enrolments and clean the result.
 
     Absent or null aggregates and null attempts become 0; rows without studied
     credits are dropped last, as categories never drop a row.
     """
-    joined = labelled.join(activity, ENROLMENT_KEY, "left").join(assessment, ENROLMENT_KEY, "left")
+    joined = labelled.join(activity, list(key), "left").join(assessment, list(key), "left")
     return joined.where(F.col("studied_credits").isNotNull()).select(
-        *ENROLMENT_KEY,
+        *key,
         "is_at_risk",
         zero_if_null("num_of_prev_attempts", "int").alias("num_of_prev_attempts"),
         "studied_credits",
