@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropsignal.llm.tables import stored
@@ -197,13 +197,35 @@ def read_bundles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def locations(spark: SparkSession, path: str) -> DataFrame:
-    """Where each record lies: ``path``, ``page_id``, ``frame``, ``offset``, ``length``."""
+    """Where each record lies: ``path``, ``page_id``, the ``start`` and ``size`` of its frame in
+    the file, and its ``offset`` and ``length`` in the unpacked frame."""
     ship_package(spark)
-    kind = pa.struct([("page_id", pa.int64()), ("frame", pa.int64()), ("offset", pa.int64()), ("length", pa.int64())])
+    names = ["page_id", "start", "size", "offset", "length"]
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
 
-    @F.arrow_udf("array<struct<page_id:long,frame:long,offset:long,length:long>>")
+    def places(bundle: bytes) -> list[dict]:
+        frames = _frames(bundle)
+        return [
+            dict(zip(names, (page_id, frames[frame][0], frames[frame][1] - frames[frame][0], offset, length), strict=True))
+            for page_id, frame, offset, length in record_index(bundle)
+        ]
+
+    @F.arrow_udf("array<struct<page_id:long,start:long,size:long,offset:long,length:long>>")
     def index(contents: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(("page_id", "frame", "offset", "length"), x, strict=True)) for x in record_index(c.as_py())]
-                         for c in contents], pa.list_(kind))
+        return pa.array([places(c.as_py()) for c in contents], kind)
 
     return _bundle_files(spark, path).select("path", F.explode(index("content")).alias("at")).select("path", "at.*")
+
+
+def fetch_record(spark: SparkSession, place: Row) -> dict:
+    """The record at a row of :func:`locations`, as :func:`parse` gives it. Only its frame is
+    read from the file."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place["path"])
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        stream.seek(place["start"])
+        frame = bytes(stream.readNBytes(place["size"]))
+    finally:
+        stream.close()
+    data = zstandard.ZstdDecompressor().decompress(frame)
+    return parse(data[place["offset"] : place["offset"] + place["length"]])

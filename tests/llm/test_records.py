@@ -29,6 +29,17 @@ def test_archive_round_trip(spark, scratch):
         assert record.payload == (None if revisit else data)
 
 
+def test_one_record_is_fetched_from_its_frame(spark, scratch):
+    pages = [(i, f"http://a/{i}", f"<p>{i}</p>" * (20 + i), 0) for i in range(60)] + [(90, None, "<p>7</p>" * 27, 0)]
+    warc.write_bundles(spark.createDataFrame(pages, PAGES), f"{scratch}/fetch", frame_bytes=2000)
+    places = {r.page_id: r for r in warc.locations(spark, f"{scratch}/fetch").collect()}
+    assert set(places) == {page[0] for page in pages}
+    assert len({(r.path, r.start) for r in places.values()}) > 5
+    for page_id in (0, 31, 59):
+        assert warc.fetch_record(spark, places[page_id])["payload"] == pages[page_id][2].encode()
+    assert warc.fetch_record(spark, places[90])["refers_to"] == 7
+
+
 def test_bundle_is_plain_zstandard_with_independent_frames():
     records = [(i, b"%d" % i * 50) for i in range(1, 30)]
     bundle = warc.pack(records, frame_bytes=300) + bytes.fromhex("b1ea928f")
