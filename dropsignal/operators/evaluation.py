@@ -138,13 +138,9 @@ def cumulative_below(counts: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFrame:
-    """Exact ROC area: share of (positive, negative) pairs ordered right, ties half.
-
-    Null when either class is absent.
-    """
-    cum = cumulative_below(score_counts(scored, label, p))
-    agg = cum.agg(
+def area_of_ranks(ranks: DataFrame) -> DataFrame:
+    """The exact ROC area of a table of :func:`cumulative_below`."""
+    agg = ranks.agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_hits"),
         F.sum("pos").alias("_P"),
         F.sum("neg").alias("_N"),
@@ -152,6 +148,14 @@ def roc_auc(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFrame:
     return agg.select(F.try_divide(F.col("_hits"), F.col("_P") * F.col("_N")).cast("double").alias("value"))
 
 
+def roc_auc(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFrame:
+    """Exact ROC area: share of (positive, negative) pairs ordered right, ties half.
+
+    Null when either class is absent.
+    """
+    return area_of_ranks(cumulative_below(score_counts(scored, label, p)))
+
+
 def bucket_scores(scored: DataFrame, p: str = PROB, thresholds: int = AUC_THRESHOLDS) -> DataFrame:
     """Replaces ``p`` by its fixed-threshold bucket ``max(ceil(p * (T - 1)), 1)``."""
     b = F.greatest(F.ceil(F.col(p) * (thresholds - 1)), F.lit(1)).cast("double")
@@ -166,9 +170,13 @@ def bucketed_auc(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFr
 def roc_curve(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFrame:
     """One point per distinct score as threshold (rates of rows scoring at least it),
     plus the origin with a null threshold. Null rates when a class is absent."""
-    cum = cumulative_below(score_counts(scored, label, p))
-    totals = cum.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    points = cum.crossJoin(F.broadcast(totals)).select(
+    return curve_of_ranks(cumulative_below(score_counts(scored, label, p)))
+
+
+def curve_of_ranks(ranks: DataFrame) -> DataFrame:
+    """The ROC curve of a table of :func:`cumulative_below`."""
+    totals = ranks.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    points = ranks.crossJoin(F.broadcast(totals)).select(
         F.col("score").cast("double").alias("threshold"),
         F.try_divide((F.col("_N") - F.col("neg_below")).cast("double"), F.col("_N").cast("double")).alias("fpr"),
         F.try_divide((F.col("_P") - F.col("pos_below")).cast("double"), F.col("_P").cast("double")).alias("tpr"),
@@ -236,12 +244,15 @@ def binary_metrics_report(scored: DataFrame, label: str = LABEL, p: str = PROB)
     )
 
 
-def metric_table(scored: DataFrame, label: str = LABEL, p: str = PROB) -> DataFrame:
-    """The five headline metrics (accuracy, precision, recall, f1, roc_auc)."""
+def metric_table(scored: DataFrame, label: str = LABEL, p: str = PROB, ranks: DataFrame | None = None) -> DataFrame:
+    """The five headline metrics (accuracy, precision, recall, f1, roc_auc).
+
+    ``ranks`` is the scores' table of :func:`cumulative_below`, if there is one already."""
     counts = confusion_counts(scored, label, p).select(
         accuracy_col().alias("accuracy"), precision_col().alias("precision"), recall_col().alias("recall"), f1_col().alias("f1")
     )
-    auc = roc_auc(scored, label, p).select(F.col("value").alias("roc_auc"))
+    area = roc_auc(scored, label, p) if ranks is None else area_of_ranks(ranks)
+    auc = area.select(F.col("value").alias("roc_auc"))
     metrics = ["accuracy", "precision", "recall", "f1", "roc_auc"]
     return counts.crossJoin(auc).select(
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))

@@ -192,9 +192,12 @@ def forest_report(run: ForestRun) -> DataFrame:
     """Five test metrics; also writes the confusion matrix and ROC curve tables."""
     spark = run.predictions.sparkSession
     forest_confusion_matrix(run).write.parquet(f"{run.run_dir}/confusion_matrix")
-    forest_roc_curve(run).write.parquet(f"{run.run_dir}/roc_curve")
+    # Curve and area both need the scores ranked: that is done once.
+    evaluation.cumulative_below(evaluation.score_counts(run.predictions)).write.parquet(f"{run.run_dir}/score_ranks")
+    ranks = spark.read.parquet(f"{run.run_dir}/score_ranks")
+    _with_diagonal(evaluation.curve_of_ranks(ranks)).write.parquet(f"{run.run_dir}/roc_curve")
     path = f"{run.run_dir}/metrics"
-    evaluation.metric_table(run.predictions).write.parquet(path)
+    evaluation.metric_table(run.predictions, ranks=ranks).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -263,11 +266,14 @@ def forest_confusion_matrix(run: ForestRun) -> DataFrame:
 
 def forest_roc_curve(run: ForestRun) -> DataFrame:
     """ROC points of the test predictions plus the no-skill diagonal."""
-    curve = evaluation.roc_curve(run.predictions).select(F.lit("forest").alias("curve"), "threshold", "fpr", "tpr")
-    diagonal = run.predictions.sparkSession.createDataFrame(
+    return _with_diagonal(evaluation.roc_curve(run.predictions))
+
+
+def _with_diagonal(curve: DataFrame) -> DataFrame:
+    diagonal = curve.sparkSession.createDataFrame(
         [("no_skill", None, 0.0, 0.0), ("no_skill", None, 1.0, 1.0)], "curve string, threshold double, fpr double, tpr double"
     )
-    return curve.unionByName(diagonal)
+    return curve.select(F.lit("forest").alias("curve"), "threshold", "fpr", "tpr").unionByName(diagonal)
 
 
 def forest_summary(run: ForestRun) -> DataFrame:
