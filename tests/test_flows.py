@@ -56,6 +56,9 @@ def test_forest_flow_laws(spark, odd):
     assert all(0.0 <= v <= 1.0 for v in metrics.values())
     cm = {(r.actual, r.predicted): r.rows for r in forest.forest_confusion_matrix(run).collect()}
     assert sum(cm.values()) == test_rows
+    curve = spark.read.parquet(f"{run.run_dir}/roc_curve").collect()
+    assert sorted((r.fpr, r.tpr) for r in curve if r.curve == "no_skill") == [(0.0, 0.0), (1.0, 1.0)]
+    assert {r.threshold for r in curve if r.curve == "forest"} == {None} | {r.p for r in preds.select("p").distinct().collect()}
     attr = forest.explain_forest(run)
     k = len(run.features)
     per_row = attr.groupBy(*ENROLMENT_KEY).agg(F.sum("phi").alias("s"), F.first("base_value").alias("b"), F.count("*").alias("n"))
