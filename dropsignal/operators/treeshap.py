@@ -16,6 +16,10 @@ is exact. Summed over leaves and averaged over trees this is the path-dependent
 tree explainer's answer (cover-weighted, no background data), vectorised over an
 Arrow batch of rows. Padding a path with a feature that has ``z = o = 1`` adds a
 null player, which changes no value, so all paths share one padded width.
+
+A leaf's values depend on a row only through its ``o``, one of ``2^(path length)``
+patterns. With many rows, the values are therefore worked out once for each pattern and
+looked up for each row.
 """
 
 from __future__ import annotations
@@ -25,6 +29,13 @@ from dataclasses import dataclass
 import numpy as np
 
 
+# From this number of rows on, looking patterns up is faster than working each row out.
+MANY_ROWS = 256
+# These bound the tables in memory: at most 64 x 12 x 2^12 values (25 MB).
+LEAVES_AT_ONCE = 64
+MAX_PATTERN_BITS = 12
+
+
 @dataclass
 class TreeLeaves:
     """Leaf records of one tree, paths padded to ``width`` features."""
@@ -136,13 +147,66 @@ def tree_shap(tree: TreeLeaves, x: np.ndarray, n_features: int, max_cells: int =
     return phi, pred
 
 
+def pattern_values(value: np.ndarray, zero: np.ndarray) -> np.ndarray:
+    """Shapley values (L, K, 2^K) of leaves with K features each, for every pattern.
+
+    Bit j of a pattern is ``o_j``. With ``o_i = 0``, the factor ``-z_i`` and the integral
+    without feature i give ``- integral prod_j (...) / (1 - t) dt``, the same for each such i.
+    """
+    k = zero.shape[1]
+    t, wq = _quadrature(k)
+    product = np.broadcast_to(value[:, None, None], (len(value), len(t), 1))
+    for z in zero.T:
+        off = (z[:, None] * (1 - t))[:, :, None]
+        product = np.concatenate([product * off, product * (off + t[:, None])], axis=2)
+    z = zero[:, :, None]
+    met = ((1 - z) * wq / (z * (1 - t) + t)) @ product
+    unmet = -(wq / (1 - t)) @ product
+    bits = (np.arange(1 << k) >> np.arange(k)[:, None]) & 1 == 1
+    return np.where(bits, met, unmet[:, None])
+
+
+def tree_shap_of_many(tree: TreeLeaves, x: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same as :func:`tree_shap`, by looking up each row's pattern at each leaf."""
+    b = x.shape[0]
+    phi, pred = np.zeros((n_features, b)), np.zeros(b)
+    # Only the place of a value among the tree's thresholds matters.
+    used = (tree.lo > -np.inf) | (tree.hi < np.inf)
+    codes, cuts = {}, {}
+    for f in np.unique(tree.feature[used]):
+        mine = used & (tree.feature == f)
+        cuts[f] = np.unique(np.concatenate([tree.lo[mine], tree.hi[mine]]))
+        codes[f] = np.searchsorted(cuts[f], x[:, f]).astype(np.min_scalar_type(len(cuts[f])))
+    found = np.empty(b)
+    lengths = used.sum(axis=1)
+    for k in np.unique(lengths):
+        leaves, full = np.flatnonzero(lengths == k), (1 << int(k)) - 1
+        for some in np.array_split(leaves, -(-len(leaves) // LEAVES_AT_ONCE)):
+            slots = np.nonzero(used[some])[1].reshape(len(some), k)
+            tables = pattern_values(tree.value[some], np.take_along_axis(tree.zero[some], slots, axis=1))
+            for leaf, mine, table in zip(some, slots, tables, strict=True):
+                pattern = np.zeros(b, dtype=np.min_scalar_type(full))
+                for j, slot in enumerate(mine):
+                    f = tree.feature[leaf, slot]
+                    low, high = np.searchsorted(cuts[f], (tree.lo[leaf, slot], tree.hi[leaf, slot])).astype(codes[f].dtype)
+                    inside = (codes[f] > low) & (codes[f] <= high)
+                    pattern |= inside.astype(pattern.dtype) << pattern.dtype.type(j)
+                pred[pattern == full] += tree.value[leaf]
+                place = pattern.astype(np.intp)
+                for f, values in zip(tree.feature[leaf, mine], table, strict=True):
+                    np.take(values, place, out=found, mode="clip")
+                    phi[f] += found
+    return phi.T, pred
+
+
 def forest_shap(trees: list[TreeLeaves], x: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Mean over trees of Shapley values, predictions and base values."""
     phi = np.zeros((x.shape[0], n_features))
     pred = np.zeros(x.shape[0])
     base = 0.0
     for tree in trees:
-        p, y = tree_shap(tree, x, n_features)
+        tables = x.shape[0] >= MANY_ROWS and tree.feature.shape[1] <= MAX_PATTERN_BITS
+        p, y = (tree_shap_of_many if tables else tree_shap)(tree, x, n_features)
         phi += p
         pred += y
         base += tree_base_value(tree)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from dropsignal.operators.treeshap import forest_shap, leaves_of_tree, pad, tree_base_value, tree_shap
+from dropsignal.operators.treeshap import MANY_ROWS, forest_shap, leaves_of_tree, pad, tree_base_value, tree_shap, tree_shap_of_many
 
 
 def hand_tree():
@@ -95,3 +95,27 @@ def test_forest_adds_up_and_unused_feature_is_zero():
     phi, pred, base = forest_shap(trees, x, 4)
     assert np.allclose(base + phi.sum(axis=1), pred, atol=1e-12)
     assert np.all(phi[:, 3] == 0.0)
+
+
+def test_looking_patterns_up_gives_the_same_values():
+    rng = random.Random(11)
+    trees = [pad(leaves_of_tree(random_tree(rng, 5, depth=6)), 9) for _ in range(3)]
+    trees.append(leaves_of_tree({0: {"left": -1, "right": -1, "feature": -1, "threshold": 0.0, "stats": [1.0, 3.0]}}))
+    x = np.array([[rng.choice([-2.0, -1.0, 0.0, 0.2, 0.5, 1.0, 3.0]) for _ in range(5)] for _ in range(400)])
+    for tree in trees:
+        for many, each in zip(tree_shap_of_many(tree, x, 5), tree_shap(tree, x, 5), strict=True):
+            assert np.allclose(many, each, atol=1e-12)
+
+
+def test_many_rows_cost_little_more_than_their_patterns():
+    import time
+
+    rng = random.Random(3)
+    trees = [leaves_of_tree(random_tree(rng, 12, depth=9)) for _ in range(4)]
+    x = np.random.default_rng(0).normal(size=(40 * MANY_ROWS, 12))
+    start = time.process_time()
+    few = [tree_shap(tree, x[:MANY_ROWS], 12)[0] for tree in trees]
+    middle = time.process_time()
+    phi, _, _ = forest_shap(trees, x, 12)
+    assert time.process_time() - middle < 20 * (middle - start)
+    assert np.allclose(phi[:MANY_ROWS], np.mean(few, axis=0), atol=1e-12)
