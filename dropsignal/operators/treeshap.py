@@ -19,11 +19,14 @@ null player, which changes no value, so all paths share one padded width.
 
 A leaf's values depend on a row only through its ``o``, one of ``2^(path length)``
 patterns. With many rows, the values are therefore worked out once for each pattern and
-looked up for each row.
+looked up for each row. Neighbouring leaves share most of their path, so their values are
+summed up in one table first and looked up together.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +37,10 @@ MANY_ROWS = 256
 # These bound the tables in memory: at most 64 x 12 x 2^12 values (25 MB).
 LEAVES_AT_ONCE = 64
 MAX_PATTERN_BITS = 12
+# Entries of a table that neighbouring leaves share. It must stay in a core's cache, and
+# making it must cost little beside looking up the rows.
+SHARED_ENTRIES = 4096
+ROWS_PER_ENTRY = 8
 
 
 @dataclass
@@ -166,36 +173,72 @@ def pattern_values(value: np.ndarray, zero: np.ndarray) -> np.ndarray:
     return np.where(bits, met, unmet[:, None])
 
 
+def neighbours(paths: list[dict[int, set[int]]], entries: int) -> Iterator[tuple[int, int, dict[int, set[int]]]]:
+    """Runs of consecutive leaves whose shared table has at most ``entries`` entries: first
+    leaf, end, and for each feature the bounds that tell its values apart.
+
+    Each leaf's path gives its features' bounds."""
+    start, bounds = 0, {}
+    for leaf, path in enumerate(paths):
+        wider = bounds | {f: bounds[f] | cuts if f in bounds else cuts for f, cuts in path.items()}
+        if leaf > start and (leaf % LEAVES_AT_ONCE == 0 or math.prod([len(cuts) + 1 for cuts in wider.values()]) > entries):
+            yield start, leaf, bounds
+            start, wider = leaf, path
+        bounds = wider
+    yield start, len(paths), bounds
+
+
 def tree_shap_of_many(tree: TreeLeaves, x: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same as :func:`tree_shap`, by looking up each row's pattern at each leaf."""
-    b = x.shape[0]
+    """The same as :func:`tree_shap`, by looking up what each row meets at the leaves."""
+    b, n_leaves = x.shape[0], len(tree.value)
     phi, pred = np.zeros((n_features, b)), np.zeros(b)
     # Only the place of a value among the tree's thresholds matters.
     used = (tree.lo > -np.inf) | (tree.hi < np.inf)
-    codes, cuts = {}, {}
-    for f in np.unique(tree.feature[used]):
+    low, high = np.zeros(used.shape, dtype=np.int64), np.zeros(used.shape, dtype=np.int64)
+    codes, ends = {}, {}
+    for f in np.unique(tree.feature[used]).tolist():
         mine = used & (tree.feature == f)
-        cuts[f] = np.unique(np.concatenate([tree.lo[mine], tree.hi[mine]]))
-        codes[f] = np.searchsorted(cuts[f], x[:, f]).astype(np.min_scalar_type(len(cuts[f])))
-    found = np.empty(b)
+        cuts = np.unique(np.concatenate([tree.lo[mine], tree.hi[mine]]))
+        low[mine], high[mine] = np.searchsorted(cuts, tree.lo[mine]), np.searchsorted(cuts, tree.hi[mine])
+        codes[f] = np.searchsorted(cuts, x[:, f]).astype(np.min_scalar_type(len(cuts)))
+        ends[f] = int(codes[f].min()), int(codes[f].max())
+    # Per leaf: feature, and the codes between which a value follows the path.
+    steps = [
+        list(zip(tree.feature[i, at].tolist(), low[i, at].tolist(), high[i, at].tolist(), strict=True))
+        for i, at in enumerate(map(np.flatnonzero, used))
+    ]
+    paths = [{f: {c for c in pair if ends[f][0] <= c < ends[f][1]} for f, *pair in path} for path in steps]
     lengths = used.sum(axis=1)
-    for k in np.unique(lengths):
-        leaves, full = np.flatnonzero(lengths == k), (1 << int(k)) - 1
-        for some in np.array_split(leaves, -(-len(leaves) // LEAVES_AT_ONCE)):
-            slots = np.nonzero(used[some])[1].reshape(len(some), k)
-            tables = pattern_values(tree.value[some], np.take_along_axis(tree.zero[some], slots, axis=1))
-            for leaf, mine, table in zip(some, slots, tables, strict=True):
-                pattern = np.zeros(b, dtype=np.min_scalar_type(full))
-                for j, slot in enumerate(mine):
-                    f = tree.feature[leaf, slot]
-                    low, high = np.searchsorted(cuts[f], (tree.lo[leaf, slot], tree.hi[leaf, slot])).astype(codes[f].dtype)
-                    inside = (codes[f] > low) & (codes[f] <= high)
-                    pattern |= inside.astype(pattern.dtype) << pattern.dtype.type(j)
-                pred[pattern == full] += tree.value[leaf]
-                place = pattern.astype(np.intp)
-                for f, values in zip(tree.feature[leaf, mine], table, strict=True):
-                    np.take(values, place, out=found, mode="clip")
-                    phi[f] += found
+    found, values = np.empty(b), {}
+    for start, end, bounds in neighbours(paths, min(SHARED_ENTRIES, b // ROWS_PER_ENTRY)):
+        if start % LEAVES_AT_ONCE == 0:
+            values = {}
+            block = np.arange(start, min(start + LEAVES_AT_ONCE, n_leaves))
+            for k in np.unique(lengths[block]):
+                some = block[lengths[block] == k]
+                values |= zip(some.tolist(), pattern_values(tree.value[some], tree.zero[some][used[some]].reshape(len(some), k)), strict=True)
+        # A row's place in the table has one digit for each feature: how many bounds are
+        # below its value. The largest code with each digit stands for all of them.
+        digits = {f: [*sorted(cuts), ends[f][1]] for f, cuts in bounds.items()}
+        stride = math.prod([len(d) for d in digits.values()])
+        table = np.zeros((len(digits) + 1, stride))
+        place = np.zeros(b, dtype=np.min_scalar_type(stride))
+        for f, codes_of_digits in digits.items():
+            stride //= len(codes_of_digits)
+            for c in codes_of_digits[:-1]:
+                place += (codes[f] > c) * place.dtype.type(stride)
+        row_of = {f: i for i, f in enumerate(digits)}
+        for leaf in range(start, end):
+            bits = {f: [(lo < d <= hi) << j for d in digits[f]] for j, (f, lo, hi) in enumerate(steps[leaf])}
+            pattern = np.zeros(1, dtype=np.intp)
+            for f, d in digits.items():
+                pattern = np.add.outer(pattern, bits[f]).reshape(-1) if f in bits else np.repeat(pattern, len(d))
+            table[[row_of[f] for f in bits]] += np.take(values[leaf], pattern, axis=1)
+            table[-1] += tree.value[leaf] * (pattern == (1 << len(bits)) - 1)
+        place = place.astype(np.intp)
+        for total, column in zip([*(phi[f] for f in digits), pred], table, strict=True):
+            np.take(column, place, out=found, mode="clip")
+            total += found
     return phi.T, pred
 
 

@@ -119,3 +119,16 @@ def test_many_rows_cost_little_more_than_their_patterns():
     phi, _, _ = forest_shap(trees, x, 12)
     assert time.process_time() - middle < 20 * (middle - start)
     assert np.allclose(phi[:MANY_ROWS], np.mean(few, axis=0), atol=1e-12)
+
+
+def test_neighbouring_leaves_are_looked_up_together(monkeypatch):
+    tree = leaves_of_tree(random_tree(random.Random(5), 8, depth=8))
+    x = np.random.default_rng(2).integers(-4, 5, size=(20_000, 8)) / 2
+    lookups = []
+    take = np.take
+    monkeypatch.setattr(np, "take", lambda a, i, **kw: lookups.append(np.size(i)) or take(a, i, **kw))
+    phi, pred = tree_shap_of_many(tree, x, 8)
+    steps = int(((tree.lo > -np.inf) | (tree.hi < np.inf)).sum())
+    assert lookups.count(len(x)) < steps / 2
+    few_phi, few_pred = tree_shap(tree, x[:300], 8)
+    assert np.allclose(phi[:300], few_phi, atol=1e-12) and np.allclose(pred[:300], few_pred, atol=1e-12)
