@@ -4,6 +4,8 @@ that combine map-side before the shuffle."""
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from dropsignal.operators.aggregates import activity_features, daily_clicks
 from dropsignal.plans import monitoring
 from dropsignal.sources.tables import SCHEMAS
@@ -64,3 +66,18 @@ def test_hot_presentation_watch_list_is_limited_per_task(spark):
     want = sorted((-p, i) for i, m, _, _, p, _ in preds if m == "AAA")[:5]
     assert [r.id_student for r in sorted(top, key=lambda r: r.rank)] == [i for _, i in want]
     assert "WindowGroupLimit" in _plan(monitoring.watch_list(df, size=5))
+
+
+def test_sequences_are_scored_in_even_shares(spark):
+    from dropsignal.operators import gru
+    from dropsignal.plans import sequence_model as sm
+
+    # Made-up enrolments, nearly all of them in one of many partitions.
+    few, many = spark.range(0, 80, 1, 16), spark.range(80, 4000, 1, 1)
+    rows = few.union(many).selectExpr(
+        "id as id_student", "'AAA' as code_module", "'2014J' as code_presentation", "'test' as cohort", "int(id % 2) as is_at_risk",
+        "array(0.5D, double(id % 7)) as clicks", "array(0D, 1D) as scores", "array(double(id % 3)) as static")
+    run = sm.SequenceRun("", ["made_up"], rows, [gru.flatten(gru.init_params(2, 1, 0))], gru.shapes_for(2, 1))
+    shares = sm.score_epochs(spark, run, rows, [1]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 4000
+    assert max(r["count"] for r in shares) < 4000 / spark.sparkContext.defaultParallelism
