@@ -123,3 +123,25 @@ def test_metrics_still_registered_drops_early_withdrawals(spark):
     assert got[("still_registered", "rows")] == len(kept)
     assert got[("still_registered", "accuracy")] == pytest.approx(sum(int(p > 0.5) == y for y, p in kept) / len(kept))
     assert got[("all", "accuracy")] == pytest.approx(sum(int(p > 0.5) == y for _, _, _, y, p, _ in preds) / 40)
+
+
+def test_compared_models_are_trained_side_by_side(spark, monkeypatch):
+    from threading import Barrier
+    from types import SimpleNamespace
+
+    from dropsignal import jobs
+    from dropsignal.plans import forest, sequence_model
+
+    # Made-up predictions; each training goes on only once the other has begun.
+    rows = spark.createDataFrame([(1, "AAA", "2014J", 1, 0.9, 1), (2, "AAA", "2014J", 0, 0.2, 0)], SCHEMA)
+    both_begun = Barrier(2)
+
+    def train(spark, data_dir):
+        both_begun.wait(timeout=20)
+        return SimpleNamespace(predictions=rows)
+
+    monkeypatch.setattr(forest, "run_forest", train)
+    monkeypatch.setattr(sequence_model, "run_sequence_model", train)
+    monkeypatch.setattr(sequence_model, "predictions", lambda spark, run: run.predictions)
+    got = {(r[0], r[1]): r[2] for r in jobs.model_comparison(spark, "made_up").collect()}
+    assert got["both", "common_enrolments"] == 2 and got["forest", "accuracy"] == got["sequence", "accuracy"] == 1
