@@ -24,6 +24,7 @@ An interrupted compaction leaves no ``_SUCCESS`` marker and is ignored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,9 +194,13 @@ class SnapshotRefresher:
         if self.merged(batch_id):
             return False
         if batch_id not in self._states():
-            new = batch_state(student_vle, student_assessment, self.assessments, self.day)
+            # Its keys choose the earlier states, which it then joins: without a copy the batch would be read for each.
+            new = batch_state(student_vle, student_assessment, self.assessments, self.day).persist(StorageLevel.DISK_ONLY)
             target = f"{self.root}/state/upto={batch_id}/{new_attempt_id()}"
-            combine(self._state_upto(batch_id, new.select(*ENROLMENT_KEY)), new).write.parquet(target)
+            try:
+                combine(self._state_upto(batch_id, new.select(*ENROLMENT_KEY)), new).write.parquet(target)
+            finally:
+                new.unpersist()
         if batch_id not in complete_compactions(self.spark, f"{self.root}/features"):
             changed = self.spark.read.schema(STATE_SCHEMA).parquet(self._states()[batch_id])
             labelled = labelled_enrolments(self.student_info).join(changed.select(*ENROLMENT_KEY), ENROLMENT_KEY, "left_semi")

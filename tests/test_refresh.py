@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dropsignal import jobs
 from dropsignal.plans.refresh import SnapshotRefresher
+from dropsignal.plans.snapshot import snapshot_features
 from dropsignal.sources.tables import read_table
 
 
@@ -96,3 +97,29 @@ def test_half_written_state_is_not_read(spark, data_root, scratch, monkeypatch):
         refresher.merge(0, vle, subs)
         got = refresher.current_features()
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_each_batch_is_read_once(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    info, assessments = read_table(spark, data_dir, "student_info"), read_table(spark, data_dir, "assessments")
+    vle, subs = read_table(spark, data_dir, "student_vle"), read_table(spark, data_dir, "student_assessment")
+    # Made-up odd clicks: repeated ones, and some without a student, a site or a day.
+    some = vle.limit(40)
+    odd = [some, *(some.withColumn(c, F.lit(None).cast(vle.schema[c].dataType)) for c in ["id_student", "id_site", "date"])]
+    for more in odd:
+        vle = vle.unionByName(more)
+    vle = vle.cache()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    refresher = SnapshotRefresher(spark, os.path.join(scratch, "once"), info, assessments)
+    for i in range(3):
+        clicks = vle.where(F.pmod(F.hash("id_site", "date"), F.lit(3)) == i).mapInArrow(counted, vle.schema)
+        refresher.merge(i, clicks, subs.where(F.pmod("id_student", F.lit(3)) == i))
+    assert read.value == vle.count()
+    got, full = refresher.current_features(), snapshot_features(info, vle, assessments, subs)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
