@@ -1,9 +1,13 @@
 """Near-duplicate groups from 64-bit SimHash fingerprints, by multi-index hashing.
 
 A fingerprint is cut into segments. If two fingerprints differ in at most ``max_bits``
-bits, then in some segment they differ in at most ``max_bits // segments`` bits. So each
-fingerprint looks up, segment by segment, all values within that small distance, and
+bits, then in some segment they differ in at most ``max_bits // segments`` bits. So
+fingerprints look up, segment by segment, the values within that small distance, and
 every match found is verified on the whole fingerprint.
+
+Most lookups find nothing, and all are shuffled. Those at an odd distance are therefore left
+to one of the two sides: of two values that differ in an odd number of bits, exactly one
+has an odd number of bits set, and it looks up the other.
 """
 
 from __future__ import annotations
@@ -59,6 +63,30 @@ def _ball(width: int, radius: int) -> list[int]:
     return [sum(1 << i for i in at) for k in range(radius + 1) for at in combinations(range(width), k)]
 
 
+def _segment(fingerprint: Column, i: int, width: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, i * width).bitwiseAND(F.lit((1 << width) - 1))
+
+
+def _segment_keys(fingerprint: Column, width: int) -> Column:
+    """Every segment with its number above its bits, one row each."""
+    return F.explode(F.array(*(_segment(fingerprint, i, width).bitwiseOR(F.lit(i << width)) for i in range(64 // width))))
+
+
+def _is_odd(bits: Column) -> Column:
+    """Whether an odd number of bits is set."""
+    return F.bit_count(bits) % 2 == 1
+
+
+def lookups(prints: DataFrame, radius: int, width: int) -> DataFrame:
+    """The ``key`` of each segment value that a fingerprint ``a`` looks up, at most ``radius`` bits away."""
+    near = _ball(width, radius)
+    every, even = (F.array(*map(F.lit, masks)) for masks in (near, [m for m in near if m.bit_count() % 2 == 0]))
+    masks = F.when(_is_odd(_segment(F.col("own"), 0, width)), every).otherwise(even)
+    return prints.select(F.col("print").alias("a"), _segment_keys(F.col("print"), width).alias("own")).select(
+        "a", F.explode(F.transform(masks, lambda m: F.col("own").bitwiseXOR(m))).alias("key")
+    )
+
+
 def close_pairs(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFrame:
     """All pairs (``a``, ``b``), a < b, of the distinct longs in column ``print`` that
     differ in at most ``max_bits`` bits.
@@ -71,22 +99,16 @@ def close_pairs(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFram
     width = 64 // segments
     if width * segments != 64 or width > 56:
         raise ValueError("segments must divide 64 and be at least 2")
-    masks = F.array(*(F.lit(m) for m in _ball(width, max_bits // segments)))
-
-    def part(fingerprint: Column, i: int) -> Column:
-        value = F.shiftrightunsigned(fingerprint, i * width).bitwiseAND(F.lit((1 << width) - 1))
-        return value.bitwiseOR(F.lit(i << width))  # the segment's number is part of the key
-
-    keys = F.explode(F.array(*(part(F.col("print"), i) for i in range(segments))))
-    table = prints.select(F.col("print").alias("b"), keys.alias("key"))
-    probes = prints.select(F.col("print").alias("a"), keys.alias("own")).select(
-        "a", F.explode(F.transform(masks, lambda m: F.col("own").bitwiseXOR(m))).alias("key")
-    )
-    differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    table = prints.select(F.col("print").alias("b"), _segment_keys(F.col("print"), width).alias("key"))
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    in_segment = F.get(F.array(*(_segment(differing, i, width) for i in range(segments))), F.shiftright("key", width).cast("int"))
+    # At an even distance both find each other.
+    once = (F.col("a") < F.col("b")) | _is_odd(in_segment)
     return (
-        probes.join(table, "key")
-        .where((F.col("a") < F.col("b")) & (differing <= max_bits))
-        .select("a", "b")
+        lookups(prints, max_bits // segments, width)
+        .join(table, "key")
+        .where((F.bit_count(differing) <= max_bits) & once)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 

@@ -55,6 +55,22 @@ def test_close_pairs_of_dense_fingerprints(spark):
     assert {tuple(x) for x in got.collect()} == slow
 
 
+@pytest.mark.parametrize(("max_bits", "segments"), [(0, 2), (1, 2), (3, 2), (5, 2), (7, 4), (5, 4)])
+def test_close_pairs_are_looked_up_from_one_side(spark, max_bits, segments):
+    r = random.Random(7)
+    centres = [0, 2**64 - 1, r.getrandbits(64)]
+    values = {c ^ sum(1 << b for b in r.sample(range(64), r.randrange(5))) for c in centres for _ in range(40)}
+    values = [v - 2**64 if v >= 2**63 else v for v in values]
+    prints = spark.createDataFrame([(v,) for v in [*values, None]], "print long")
+    slow = {(a, b) for a, b in itertools.product(values, values) if a < b and ((a ^ b) % 2**64).bit_count() <= max_bits}
+    assert {tuple(x) for x in simhash.close_pairs(prints, max_bits, segments).collect()} == slow
+    if (max_bits, segments) == (3, 2):
+        # A segment with an odd number of bits set looks up its 32 neighbours, any other only itself.
+        odd = sum((v >> i & 0xFFFFFFFF).bit_count() % 2 for v in values for i in (0, 32))
+        looked_up = simhash.lookups(prints.where("print IS NOT NULL"), 1, 32)
+        assert looked_up.count() == 2 * len(values) + 32 * odd
+
+
 @pytest.mark.parametrize("max_strings", [repeats.MAX_STRINGS, 2, 0])
 def test_repeats_are_cut_to_the_byte(spark, max_strings):
     r = random.Random(2)
